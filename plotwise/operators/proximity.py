@@ -105,23 +105,28 @@ def _extent(frames: list[DataFrame]) -> tuple[float, float, float] | None:
 
 
 def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", tid: str = "tid",
-            exclude_self: bool = False, coarse_cells: int = 64, finest_level: int = -12) -> DataFrame:
+            exclude_self: bool = False, coarse_cells: int = 64, finest_level: int = -12,
+            names: tuple[str, str] | None = None) -> DataFrame:
     """Exact k nearest targets of each query: (qid, tid, rank, dist).
 
+    ``names`` renames the two id columns of the output (needed when queries and
+    targets use the same id column).
+
     Ranks run 1..k by (dist, tid); a query with fewer than k targets available
     gets them all.  With ``exclude_self`` a target whose id equals the query's
     id is skipped (queries and targets then share one id space).  Inputs hold
     an id and non-null x, y in metres.
     """
     need = k + (1 if exclude_self else 0)
+    out_q, out_t = names or (qid, tid)
     t = targets.select(F.col(tid).alias("_t"), "x", "y")
     w = Window.partitionBy("x", "y").orderBy("_t")
     capped = t.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= need)
     locs = materialize(capped.groupBy("x", "y").agg(F.array_sort(F.collect_list("_t")).alias("_ids")))
     q = queries.select(F.col(qid).alias("_q"), F.col("x").alias("_qx"), F.col("y").alias("_qy"))
     ext = _extent([locs, q.select(F.col("_qx").alias("x"), F.col("_qy").alias("y"))])
-    empty = q.sparkSession.createDataFrame([], f"{qid} {q.schema['_q'].dataType.simpleString()}, "
-                                           f"{tid} {t.schema['_t'].dataType.simpleString()}, rank int, dist double")
+    empty = q.sparkSession.createDataFrame([], f"{out_q} {q.schema['_q'].dataType.simpleString()}, "
+                                           f"{out_t} {t.schema['_t'].dataType.simpleString()}, rank int, dist double")
     if ext is None or locs.isEmpty():
         return empty
     ox, oy, span = ext
@@ -166,7 +171,7 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
         top = cand.withColumn("rank", F.row_number().over(wr)).filter(F.col("rank") <= k)
         top = top.withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("_q")))
         top = materialize(top.filter((F.col("_cnt") == k) | (F.col("_lvl") >= top_level)))
-        results.append(top.select(F.col("_q").alias(qid), F.col("_t").alias(tid), F.col("rank").cast("int"), "dist"))
+        results.append(top.select(F.col("_q").alias(out_q), F.col("_t").alias(out_t), F.col("rank").cast("int"), "dist"))
         done = top.select("_q").distinct()
         rest = pending.filter(F.col("_lvl") < top_level).join(done, "_q", "left_anti")
         pending = materialize(rest.withColumn("_lvl", F.col("_lvl") + 1))
