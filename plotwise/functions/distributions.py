@@ -57,7 +57,7 @@ def t_two_sided(t: float | None, df: float) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    return float(betainc(df / 2.0, 0.5, df / (df + t * t)))
 
 
 def t_cdf(t: float, df: float) -> float:

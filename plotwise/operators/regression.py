@@ -157,8 +157,9 @@ class OlsFit:
             if est is None or (isinstance(est, float) and math.isnan(est)):
                 return (name, None, None, None, None)
             se_v = None if se is None or math.isnan(se) else float(se)
-            t = est / se_v if se_v else None
-            return (name, float(est), se_v, t, t_two_sided(t, df) if t is not None else None)
+            t = float(est) / se_v if se_v else None
+            p = t_two_sided(t, df) if t is not None else None
+            return (name, float(est), se_v, t, None if p is None else float(p))
 
         if not self.groups:
             rows.append(term("intercept", self.intercept, self.intercept_se))
