@@ -75,7 +75,33 @@ def intersects(edges: Column, px: Column, py: Column) -> Column:
     return F.exists(edges, lambda part: _part_odd(part, px, py) | _part_on_boundary(part, px, py))
 
 
+def within_flat(parts: Column, px: Column, py: Column) -> Column:
+    """``within`` over parts given as flat edge arrays (all rings of a part together)."""
+    return F.exists(parts, lambda part: (F.size(F.filter(part, lambda e: _ray_crosses(e, px, py))) % 2 == 1)
+                    & ~F.exists(part, lambda e: _on_edge(e, px, py)))
+
+
+def intersects_flat(parts: Column, px: Column, py: Column) -> Column:
+    """``intersects`` over parts given as flat edge arrays."""
+    return F.exists(parts, lambda part: (F.size(F.filter(part, lambda e: _ray_crosses(e, px, py))) % 2 == 1)
+                    | F.exists(part, lambda e: _on_edge(e, px, py)))
+
+
+def edges_reaching(parts_edges: Column, y_lo: Column, y_hi: Column, x_lo: Column) -> Column:
+    """Per part, the edges (all rings) that touch the band [y_lo, y_hi] and reach x >= x_lo.
+
+    For points in that band and right of ``x_lo`` these are the only edges the
+    crossing count and the boundary test can involve.
+    """
+    return F.transform(parts_edges, lambda part: F.filter(
+        F.flatten(part),
+        lambda e: (F.greatest(e["ay"], e["by"]) >= y_lo) & (F.least(e["ay"], e["by"]) <= y_hi)
+        & (F.greatest(e["ax"], e["bx"]) >= x_lo),
+    ))
+
+
 PREDICATES = {"within": within, "intersects": intersects}
+FLAT_PREDICATES = {"within": within_flat, "intersects": intersects_flat}
 
 
 def _ring_terms(ring: Column) -> Column:

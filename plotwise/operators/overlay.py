@@ -1,8 +1,10 @@
 """Point-in-polygon joins of points (homes) against polygon layers (zones).
 
 The polygon side is turned into a grid index: one row per grid cell with the
-array of zones whose bounding box covers that cell, each carrying its edge
-arrays.  Every point looks up exactly one cell with an equi-join, then tests
+array of zones whose bounding box covers that cell.  Each zone entry carries,
+per polygon part, only the edges that touch the cell's row band and reach the
+cell's left side: exactly the edges a ray cast from a point of the cell
+towards +x can cross, and the only ones a boundary point can lie on.  Every point looks up exactly one cell with an equi-join, then tests
 only the zones listed there.  Because a point meets one index row, the left
 join needs no regrouping: the matches come back as an array column on the
 point's own row, and are exploded, reduced or tested as each job needs.
@@ -46,10 +48,13 @@ def build_index(zones: DataFrame, attrs: list[str], cell_size: float | None = No
     """Grid index of projected polygons.
 
     ``zones`` holds ``attrs`` and a projected ``geometry``.  Zones with a null
-    or empty geometry never match.
+    or empty geometry never match.  The index is small (it grows with the
+    polygon layer, not with the points) and is kept in memory; a lost block is
+    recomputed from its source.
     """
     z = zones.filter(F.col("geometry").isNotNull() & (F.size("geometry") > 0))
     z = z.select(*attrs, geo.bounding_box(F.col("geometry")).alias("bb"), geo.polygon_edges(F.col("geometry")).alias("edges"))
+    z = z.persist()
     ext = z.agg(F.min("bb.minx"), F.min("bb.miny"), F.max("bb.maxx"), F.max("bb.maxy"), F.count(F.lit(1))).first()
     if ext is None or ext[4] == 0 or ext[0] is None:
         ox = oy = 0.0
@@ -62,15 +67,24 @@ def build_index(zones: DataFrame, attrs: list[str], cell_size: float | None = No
     cx1 = F.floor((F.col("bb.maxx") - ox) / size)
     cy0 = F.floor((F.col("bb.miny") - oy) / size)
     cy1 = F.floor((F.col("bb.maxy") - oy) / size)
-    entry = F.struct(*[F.col(a) for a in attrs], F.col("bb"), F.col("edges"))
     per_cell = z.select(
-        F.explode(F.sequence(cx0, cx1)).alias("_cx"), cy0.alias("_cy0"), cy1.alias("_cy1"), entry.alias("zone")
-    ).select("_cx", F.explode(F.sequence("_cy0", "_cy1")).alias("_cy"), "zone")
-    cells = per_cell.groupBy("_cx", "_cy").agg(F.collect_list("zone").alias("_zones"))
-    edges_total = cells.agg(
-        F.sum(F.aggregate("_zones", F.lit(0), lambda acc, zz: acc + F.size(F.flatten(F.flatten(zz["edges"])))))
-    ).first()[0] or 0
-    rows = cells.count()
+        *attrs, "bb", "edges", F.explode(F.sequence(cx0, cx1)).alias("_cx"), cy0.alias("_cy0"), cy1.alias("_cy1")
+    ).select(*attrs, "bb", "edges", "_cx", F.explode(F.sequence("_cy0", "_cy1")).alias("_cy"))
+    margin = size * 1e-9
+    y_lo = F.lit(oy) + F.col("_cy") * size - margin
+    y_hi = F.lit(oy) + (F.col("_cy") + 1) * size + margin
+    x_lo = F.lit(ox) + F.col("_cx") * size - margin
+    local = geo.edges_reaching(F.col("edges"), y_lo, y_hi, x_lo)
+    entry = F.struct(*[F.col(a) for a in attrs], F.col("bb"), local.alias("edges"))
+    cells = per_cell.select("_cx", "_cy", entry.alias("zone")).groupBy("_cx", "_cy").agg(
+        F.collect_list("zone").alias("_zones"))
+    cells = cells.persist()
+    stats = cells.agg(
+        F.sum(F.aggregate("_zones", F.lit(0), lambda acc, zz: acc + F.size(F.flatten(zz["edges"])))),
+        F.count(F.lit(1)),
+    ).first()
+    z.unpersist()
+    edges_total, rows = stats[0] or 0, stats[1]
     approx_bytes = int(edges_total) * 48 + rows * 64
     return ZoneIndex(cells, list(attrs), (ox, oy), float(size), approx_bytes <= broadcast_limit)
 
@@ -82,7 +96,7 @@ def match(points: DataFrame, index: ZoneIndex, predicate: str = "within", x: str
     ``predicate`` is ``"within"`` (strict interior) or ``"intersects"``
     (boundary included).  Points with a null coordinate get an empty array.
     """
-    test = geo.PREDICATES[predicate]
+    test = geo.FLAT_PREDICATES[predicate]
     cx, cy = index.cell_of(F.col(x), F.col(y))
     pts = points.withColumns({"_cx": cx, "_cy": cy})
     cells = F.broadcast(index.cells) if index.broadcast else index.cells

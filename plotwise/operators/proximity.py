@@ -18,6 +18,7 @@ square grid cells and matched by equi-joins on cell, so Spark hash-partitions
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from plotwise.functions.geometry import segment_distance
 from plotwise.session import materialize
 
+log = logging.getLogger(__name__)
+
 #: Largest target side, in rows, that is broadcast to every task.
 BROADCAST_ROWS = 2_000_000
 
@@ -123,7 +126,8 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
     w = Window.partitionBy("x", "y").orderBy("_t")
     capped = t.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= need)
     locs = materialize(capped.groupBy("x", "y").agg(F.array_sort(F.collect_list("_t")).alias("_ids")))
-    q = queries.select(F.col(qid).alias("_q"), F.col("x").alias("_qx"), F.col("y").alias("_qy"))
+    log.debug("nearest: target locations ready")
+    q = materialize(queries.select(F.col(qid).alias("_q"), F.col("x").alias("_qx"), F.col("y").alias("_qy")))
     ext = _extent([locs, q.select(F.col("_qx").alias("x"), F.col("_qy").alias("y"))])
     empty = q.sparkSession.createDataFrame([], f"{out_q} {q.schema['_q'].dataType.simpleString()}, "
                                            f"{out_t} {t.schema['_t'].dataType.simpleString()}, rank int, dist double")
@@ -136,23 +140,34 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
     def cell(v: Column, o: float, s: Column) -> Column:
         return F.floor((v - o) / s)
 
-    # starting level from the density of the query's coarse cell
-    dens = locs.groupBy(cell(F.col("x"), ox, F.lit(coarse)).alias("_kx"), cell(F.col("y"), oy, F.lit(coarse)).alias("_ky")).agg(
-        F.sum(F.size("_ids")).alias("_m")
-    )
+    # Starting level from the target density around the query: the targets in
+    # the 3x3 block of coarse cells, or the overall density where that block
+    # holds too few.
+    kx = cell(F.col("x"), ox, F.lit(coarse))
+    ky = cell(F.col("y"), oy, F.lit(coarse))
+    per_cell = locs.groupBy(kx.alias("_kx0"), ky.alias("_ky0")).agg(F.sum(F.size("_ids")).alias("_m"))
+    spread = per_cell.select("_m", F.explode(_block(F.col("_kx0"), F.col("_ky0"))).alias("_c"))
+    dens = spread.groupBy(F.col("_c.cx").alias("_kx"), F.col("_c.cy").alias("_ky")).agg(F.sum("_m").alias("_m9"))
+    total = locs.agg(F.sum(F.size("_ids"))).first()[0]
     q = q.withColumns({"_kx": cell(F.col("_qx"), ox, F.lit(coarse)), "_ky": cell(F.col("_qy"), oy, F.lit(coarse))})
     q = q.join(F.broadcast(dens), ["_kx", "_ky"], "left")
-    wanted = F.sqrt(F.lit(need / math.pi) / F.col("_m")) * 1.5
-    start = F.when(F.col("_m").isNull(), F.lit(0)).otherwise(F.ceil(F.log2(wanted)))
+    local_r = F.sqrt(F.lit(9.0 * need / math.pi) / F.col("_m9")) * (1.2 * coarse)
+    global_r = span * math.sqrt(need / (math.pi * max(total, 1))) * 1.5
+    radius = F.when(F.col("_m9") >= need, local_r).otherwise(F.lit(max(global_r, coarse)))
+    start = F.ceil(F.log2(radius / F.lit(coarse)))
     level = F.least(F.greatest(start, F.lit(finest_level)), F.lit(top_level)).cast("int")
     pending = materialize(q.select("_q", "_qx", "_qy", level.alias("_lvl")))
+    log.debug("nearest: starting levels ready")
 
     def size_of(lv: Column) -> Column:
         return F.lit(coarse) * F.pow(F.lit(2.0), lv.cast("double"))
 
     results: list[DataFrame] = []
-    while not pending.isEmpty():
+    while True:
         levels = [r["_lvl"] for r in pending.select("_lvl").distinct().collect()]
+        if not levels:
+            break
+        log.debug("nearest round %d: levels %s", len(results) + 1, sorted(levels))
         idx = locs.select("x", "y", "_ids", F.explode(F.array(*[F.lit(v) for v in levels])).alias("_lvl"))
         idx = idx.withColumns({"cx": cell(F.col("x"), ox, size_of(F.col("_lvl"))),
                                "cy": cell(F.col("y"), oy, size_of(F.col("_lvl")))})
@@ -171,6 +186,7 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
         top = cand.withColumn("rank", F.row_number().over(wr)).filter(F.col("rank") <= k)
         top = top.withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("_q")))
         top = materialize(top.filter((F.col("_cnt") == k) | (F.col("_lvl") >= top_level)))
+        log.debug("nearest: round ranked")
         results.append(top.select(F.col("_q").alias(out_q), F.col("_t").alias(out_t), F.col("rank").cast("int"), "dist"))
         done = top.select("_q").distinct()
         rest = pending.filter(F.col("_lvl") < top_level).join(done, "_q", "left_anti")
@@ -204,7 +220,7 @@ def knn_mean_distances(queries: DataFrame, targets: DataFrame, ks: list[int], qi
 # ----------------------------------------------------------------------------
 
 def nearest_edge_distance(queries: DataFrame, edges: DataFrame, qid: str, name: str,
-                          start_cells: int = 64, growth: int = 4) -> DataFrame:
+                          start_cells: int = 16, growth: int = 4) -> DataFrame:
     """(qid, name): distance from each query point to the closest edge.
 
     ``edges`` holds segments (ax, ay, bx, by).  Each round indexes every edge

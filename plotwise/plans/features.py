@@ -41,14 +41,9 @@ _HOME_COLUMNS = ["price", "to_predict", "section_num", "quality_code", "total_fi
 _CACHE: dict[tuple[str, str], DataFrame] = {}
 
 
-def _layer_index(w: Workload, layer: str) -> tuple[O.ZoneIndex, DataFrame]:
-    zones = w.special_layer(layer)
-    return O.build_index(zones, ["area_id"]), zones
-
-
 def _distance_to_layer(w: Workload, core: DataFrame, layer: str, inside: str, name: str) -> DataFrame:
     """Distance to the nearest polygon edge of a layer; 0 for homes in or on one."""
-    _, zones = _layer_index(w, layer)
+    zones = w.special_layer(layer)
     outside = core.filter(~F.col(inside)).select("musa_id", "x", "y")
     d = P.nearest_edge_distance(outside, L.segments(zones, "area_id"), "musa_id", name)
     zero = core.filter(F.col(inside)).select("musa_id", F.lit(0.0).alias(name))
@@ -60,10 +55,8 @@ def home_core(w: Workload) -> DataFrame:
     homes = w.located(*_HOME_COLUMNS).withColumns({"age": H.age(), "total_bath": H.total_bath()})
     m = O.match(homes, w.tract_index, "within", out="_tracts")
     m = O.match(m, w.town_index, "within", out="_towns")
-    flood_idx, _ = _layer_index(w, "floodplain")
-    land_idx, _ = _layer_index(w, "landmark")
-    m = O.match(m, flood_idx, "intersects", out="_flood")
-    m = O.match(m, land_idx, "intersects", out="_land")
+    m = O.match(m, w.special_index("floodplain"), "intersects", out="_flood")
+    m = O.match(m, w.special_index("landmark"), "intersects", out="_land")
     towns = O.distinct_values("_towns", "zonedesc")
     cols = {
         "geoid": O.smallest_match("_tracts")["geoid"],

@@ -64,7 +64,7 @@ def join_intersects(spark: SparkSession, folder: str) -> DataFrame:
 def join_zones_to_points(spark: SparkSession, folder: str) -> DataFrame:
     """Per neighbourhood, its homes (in or on); empty neighbourhoods keep one null row."""
     w = Workload(spark, folder)
-    m = O.match(w.located(), w.neighbourhood_index, "intersects", out="_n")
+    m = O.match(w.points, w.neighbourhood_index, "intersects", out="_n")
     pairs = m.select("musa_id", F.explode(O.distinct_values("_n", "name")).alias("name"))
     return w.neighbourhoods.select("name").join(pairs, "name", "left").select("name", "musa_id")
 
@@ -79,7 +79,7 @@ def clip_points(spark: SparkSession, folder: str) -> DataFrame:
 def indicator_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Ten 0/1 town columns per home (towns in order of first muni_id; strict interior)."""
     w = Workload(spark, folder)
-    m = O.match(w.located(), w.town_index, "within", out="_t")
+    m = O.match(w.points, w.town_index, "within", out="_t")
     names = F.transform("_t", lambda z: z["zonedesc"])
     cols = [F.array_contains(names, n).cast("int").alias(f"town_{i + 1}") for i, n in enumerate(w.town_names)]
     return m.select("musa_id", *cols)
@@ -118,26 +118,26 @@ def threshold_labels(spark: SparkSession, folder: str) -> DataFrame:
 def join_within_radius(spark: SparkSession, folder: str, radius: float = 500.0) -> DataFrame:
     """All (home, park centroid) pairs closer than ``radius`` metres."""
     w = Workload(spark, folder)
-    return P.within_radius_pairs(w.located(), w.parks.select("objectid", "x", "y"), radius, "musa_id", "objectid")
+    return P.within_radius_pairs(w.points, w.parks.select("objectid", "x", "y"), radius, "musa_id", "objectid")
 
 
 def count_within_radius(spark: SparkSession, folder: str, radius: float = 500.0) -> DataFrame:
     """Playgrounds (with a property id) within 500 m of each home; 0 when none."""
     w = Workload(spark, folder)
-    return P.count_within_radius(w.located(), w.playgrounds.select("x", "y"), radius, "musa_id", "pgcount500m")
+    return P.count_within_radius(w.points, w.playgrounds.select("x", "y"), radius, "musa_id", "pgcount500m")
 
 
 def knn_mean_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distance from each home to its 1..5 nearest trailheads."""
     w = Workload(spark, folder)
-    return P.knn_mean_distances(w.located(), w.trailheads.select("amenity_id", "x", "y"), [1, 2, 3, 4, 5],
+    return P.knn_mean_distances(w.points, w.trailheads.select("amenity_id", "x", "y"), [1, 2, 3, 4, 5],
                                 "musa_id", "amenity_id", "head_nn")
 
 
 def park_proximity_features(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distance from each home to its 1..3 nearest park centroids."""
     w = Workload(spark, folder)
-    return P.knn_mean_distances(w.located(), w.parks.select("objectid", "x", "y"), [1, 2, 3], "musa_id", "objectid", "park_nn")
+    return P.knn_mean_distances(w.points, w.parks.select("objectid", "x", "y"), [1, 2, 3], "musa_id", "objectid", "park_nn")
 
 
 #: County whose schools count for the school-distance features (exact spelling).
@@ -147,7 +147,7 @@ SCHOOL_COUNTY = "CALDER"
 def school_proximity_features(spark: SparkSession, folder: str) -> DataFrame:
     """Distance to the nearest county school and mean distance to 1..3 private ones."""
     w = Workload(spark, folder)
-    homes = w.located()
+    homes = w.points
     schools = w.schools.filter(F.col("county") == SCHOOL_COUNTY)
     near = P.knn_mean_distances(homes, schools.select("amenity_id", "x", "y"), [1], "musa_id", "amenity_id", "school_nn")
     priv = P.knn_mean_distances(homes, L.private_schools(schools).select("amenity_id", "x", "y"), [1, 2, 3], "musa_id",
@@ -163,7 +163,7 @@ def distance_to_layer(spark: SparkSession, folder: str) -> DataFrame:
 def paired_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Element-wise distance: home i (by musa_id) to private school i mod m (by amenity_id)."""
     w = Workload(spark, folder)
-    homes = R.global_rank(w.located(), [F.col("musa_id")], "_i")
+    homes = R.global_rank(w.points, [F.col("musa_id")], "_i")
     schools = L.private_schools(w.schools).select("amenity_id", F.col("x").alias("_sx"), F.col("y").alias("_sy"))
     m = schools.count()
     if m == 0:

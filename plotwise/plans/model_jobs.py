@@ -178,7 +178,7 @@ def correlation_significance(spark: SparkSession, folder: str) -> DataFrame:
 
 def knn_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Directed graph from each located current home to its five nearest others."""
-    return S.knn_graph(Workload(spark, folder).located(), 5)
+    return S.knn_graph(Workload(spark, folder).points, 5)
 
 
 def spatial_weights(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,252 @@
 """Plain-SQL statements of what some jobs return, over the tables as views.
 
-Each statement is written for DuckDB and states the job's result with a
-different method from the Spark job (for example brute-force distances where
-the job uses a grid).  Tests compare the jobs with them.
+Each statement is DuckDB SQL over the workload's tables registered as views
+under their own names.  They state the result by brute force where the jobs
+use an index: point-in-polygon tests run over every edge of every polygon,
+and distances over every (home, target) pair.  Tests compare the jobs with
+them.
 """
 
-ORACLES: dict[str, str] = {}
+from __future__ import annotations
+
+from plotwise.functions.projection import HOME_PLANE
+
+_N, _AF, _RHO0 = HOME_PLANE.constants
+_E = HOME_PLANE.e
+
+
+def _proj(lon: str, lat: str) -> tuple[str, str]:
+    """SQL expressions projecting lon/lat (degrees) to the homes' plane."""
+    phi = f"radians({lat})"
+    t = (f"(tan(pi() / 4 - {phi} / 2) / pow((1 - {_E!r} * sin({phi})) / (1 + {_E!r} * sin({phi})), {_E / 2!r}))")
+    rho = f"({_AF!r} * pow({t}, {_N!r}))"
+    theta = f"({_N!r} * radians({lon} - ({HOME_PLANE.lon_0!r})))"
+    x = f"({HOME_PLANE.false_easting!r} + {rho} * sin({theta}))"
+    y = f"({HOME_PLANE.false_northing + _RHO0!r} - {rho} * cos({theta}))"
+    return x, y
+
+
+_PX, _PY = _proj("v.x", "v.y")
+
+#: Latest version of every home.
+CURRENT_HOMES = """
+current_homes AS (
+  SELECT * FROM homes
+  QUALIFY row_number() OVER (PARTITION BY musa_id ORDER BY last_update DESC) = 1
+)"""
+
+#: Projected polygon edges of a layer: (key, part, a and b coordinates).
+def _edges_cte(name: str, table: str, key: str, where: str = "TRUE") -> str:
+    return f"""
+{name}_parts AS (
+  SELECT {key} AS zkey, unnest(geometry) AS part, generate_subscripts(geometry, 1) AS pi FROM {table} WHERE {where}
+),
+{name}_rings AS (SELECT zkey, pi, unnest(part) AS ring, generate_subscripts(part, 1) AS ri FROM {name}_parts),
+{name}_verts AS (SELECT zkey, pi, ri, unnest(ring) AS v, generate_subscripts(ring, 1) AS vi FROM {name}_rings),
+{name}_pv AS (SELECT zkey, pi, ri, vi, {_PX} AS x, {_PY} AS y FROM {name}_verts),
+{name}_edges AS (
+  SELECT * FROM (
+    SELECT zkey, pi, x AS ax, y AS ay,
+           lead(x) OVER (PARTITION BY zkey, pi, ri ORDER BY vi) AS bx,
+           lead(y) OVER (PARTITION BY zkey, pi, ri ORDER BY vi) AS by
+    FROM {name}_pv) WHERE bx IS NOT NULL
+)"""
+
+
+def _pip_cte(name: str, points: str) -> str:
+    """Per (point, zone): within / intersects flags by brute force over all edges."""
+    return f"""
+{name}_part_tests AS (
+  SELECT p.pid, e.zkey, e.pi,
+         sum(CASE WHEN ((e.ay > p.py) <> (e.by > p.py))
+                   AND ((e.bx - e.ax) * (p.py - e.ay) - (e.by - e.ay) * (p.px - e.ax)) * sign(e.by - e.ay) > 0
+                  THEN 1 ELSE 0 END) % 2 = 1 AS odd,
+         bool_or((e.bx - e.ax) * (p.py - e.ay) - (e.by - e.ay) * (p.px - e.ax) = 0
+                 AND p.px BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx)
+                 AND p.py BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by)) AS onb
+  FROM {points} p, {name}_edges e
+  GROUP BY p.pid, e.zkey, e.pi
+),
+{name}_pip AS (
+  SELECT pid, zkey, bool_or(odd AND NOT onb) AS within, bool_or(odd OR onb) AS intersects
+  FROM {name}_part_tests GROUP BY pid, zkey
+)"""
+
+
+_POINTS = """
+home_points AS (
+  SELECT musa_id AS pid, geometry.x AS px, geometry.y AS py FROM current_homes WHERE geometry IS NOT NULL
+)"""
+
+CLEAN_HOMES = f"""
+WITH {CURRENT_HOMES}
+SELECT musa_id, price, to_predict, nullif(built_year, 0) AS built_year, section_num, quality_code,
+       nullif(total_finished_sf, 0) AS total_finished_sf, nullif(mainfloor_sf, 0) AS mainfloor_sf,
+       nullif(ac, 0) AS ac, nullif(heating, 0) AS heating, nbr_full_baths, nbr_three_qtr_baths, nbr_half_baths,
+       nbr_rooms_nobath, sale_year, ext_wall_sec, int_wall, roof_cover, stories, unit_count, nbhd_code, address,
+       last_update, geometry.x AS x, geometry.y AS y
+FROM current_homes WHERE geometry.x IS NOT NULL AND geometry.y IS NOT NULL
+"""
+
+SENTINEL_TO_NULL = f"""
+WITH {CURRENT_HOMES}
+SELECT musa_id, nullif(ac, 0) AS ac, nullif(heating, 0) AS heating FROM current_homes
+"""
+
+DERIVE_HOME_ATTRIBUTES = f"""
+WITH {CURRENT_HOMES}
+SELECT musa_id, CAST(2021 - nullif(built_year, 0) AS INTEGER) AS age,
+       CAST(nbr_full_baths + nbr_three_qtr_baths + nbr_half_baths AS INTEGER) AS total_bath
+FROM current_homes
+"""
+
+COMPLETE_CASES = f"""
+WITH {CURRENT_HOMES}
+SELECT musa_id, price, ac, heating, address FROM current_homes
+WHERE COLUMNS(*) IS NOT NULL
+"""
+
+EXCLUDE_ROWS = f"""
+WITH {CURRENT_HOMES}
+SELECT musa_id, price FROM current_homes
+WHERE musa_id NOT IN (
+  SELECT musa_id FROM current_homes
+  WHERE to_predict = 0 AND price = (SELECT max(price) FROM current_homes WHERE to_predict = 0 AND price IS NOT NULL))
+"""
+
+QUANTILE_CLASSES = f"""
+WITH {CURRENT_HOMES}
+SELECT musa_id, price,
+       CASE WHEN price IS NULL THEN NULL
+            ELSE CAST(ntile(5) OVER (PARTITION BY price IS NULL ORDER BY price, musa_id) AS INTEGER) END AS price_class
+FROM current_homes
+"""
+
+QUANTILE_BREAKS = f"""
+WITH {CURRENT_HOMES},
+v AS (SELECT round_even(price, 0) AS p FROM current_homes WHERE to_predict = 0 AND price IS NOT NULL)
+SELECT unnest([0.01, 0.2, 0.4, 0.6, 0.8]) AS prob,
+       unnest(quantile_cont(p, [0.01, 0.2, 0.4, 0.6, 0.8])) AS break_value
+FROM v
+"""
+
+_NUMERIC = ["price", "to_predict", "built_year", "section_num", "quality_code", "total_finished_sf", "mainfloor_sf", "ac",
+            "heating", "nbr_full_baths", "nbr_three_qtr_baths", "nbr_half_baths", "nbr_rooms_nobath", "sale_year",
+            "stories", "unit_count"]
+
+SUMMARY_STATISTICS = f"""
+WITH {CURRENT_HOMES},
+long AS (
+  UNPIVOT (SELECT musa_id, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _NUMERIC)} FROM current_homes)
+  ON {", ".join(_NUMERIC)} INTO NAME variable VALUE value
+)
+SELECT variable, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM long GROUP BY variable
+"""
+
+THRESHOLD_LABELS = """
+WITH e AS (
+  SELECT DISTINCT geoid, variable, CASE WHEN estimate = -666666666 THEN NULL ELSE estimate END AS est
+  FROM tract_estimates WHERE year = 2019
+),
+w AS (
+  SELECT geoid,
+         max(CASE WHEN variable = 'B01001_001' THEN est END) AS tot_pop,
+         max(CASE WHEN variable = 'B02001_002' THEN est END) AS white_pop,
+         max(CASE WHEN variable = 'B06011_001' THEN est END) AS med_inc
+  FROM e GROUP BY geoid
+)
+SELECT geoid,
+       CASE WHEN tot_pop IS NULL OR white_pop IS NULL OR tot_pop = 0 THEN NULL
+            WHEN white_pop / tot_pop > 0.5 THEN 'majority_white' ELSE 'majority_non_white' END AS race_context,
+       CASE WHEN med_inc IS NULL THEN NULL WHEN med_inc > 40450 THEN 'high' ELSE 'low' END AS income_context
+FROM w
+"""
+
+_AX, _AY = _proj("lon", "lat")
+
+PROJECT_LAYER = f"""
+SELECT amenity_id, layer,
+       CASE WHEN lon IS NULL OR lat IS NULL THEN NULL ELSE {_AX} END AS x,
+       CASE WHEN lon IS NULL OR lat IS NULL THEN NULL ELSE {_AY} END AS y
+FROM amenities
+"""
+
+JOIN_WITHIN = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_edges_cte("tr", "tract_shapes", "geoid")}, {_pip_cte("tr", "home_points")}
+SELECT h.musa_id, t.zkey AS geoid
+FROM current_homes h LEFT JOIN (SELECT * FROM tr_pip WHERE within) t ON t.pid = h.musa_id
+"""
+
+JOIN_INTERSECTS = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_edges_cte("mu", "municipalities", "muni_id")}, {_pip_cte("mu", "home_points")}
+SELECT h.musa_id, t.zkey AS muni_id, m.zonedesc
+FROM current_homes h
+LEFT JOIN (SELECT * FROM mu_pip WHERE intersects) t ON t.pid = h.musa_id
+LEFT JOIN municipalities m ON m.muni_id = t.zkey
+"""
+
+CLIP_POINTS = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_edges_cte("mu", "municipalities", "muni_id")}, {_pip_cte("mu", "home_points")}
+SELECT h.musa_id, h.price, t.zkey AS muni_id, m.zonedesc
+FROM current_homes h
+JOIN (SELECT * FROM mu_pip WHERE intersects) t ON t.pid = h.musa_id
+JOIN municipalities m ON m.muni_id = t.zkey
+"""
+
+_PG = f"""
+pg AS (
+  SELECT {_AX} AS x, {_AY} AS y FROM amenities
+  WHERE layer = 'playground' AND propid IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL
+)"""
+
+COUNT_WITHIN_RADIUS = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_PG}
+SELECT p.pid AS musa_id,
+       CAST(count(g.x) AS BIGINT) AS pgcount500m
+FROM home_points p LEFT JOIN pg g ON (p.px - g.x) * (p.px - g.x) + (p.py - g.y) * (p.py - g.y) < 500.0 * 500.0
+GROUP BY p.pid
+"""
+
+_TRAIL = f"""
+th AS (
+  SELECT amenity_id, {_AX} AS x, {_AY} AS y FROM amenities
+  WHERE layer = 'trailhead' AND lon IS NOT NULL AND lat IS NOT NULL
+)"""
+
+KNN_MEAN_DISTANCE = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_TRAIL},
+d AS (
+  SELECT p.pid, sqrt((p.px - t.x) * (p.px - t.x) + (p.py - t.y) * (p.py - t.y)) AS dist,
+         row_number() OVER (PARTITION BY p.pid ORDER BY sqrt((p.px - t.x) * (p.px - t.x) + (p.py - t.y) * (p.py - t.y)), t.amenity_id) AS rk
+  FROM home_points p, th t
+),
+c AS (SELECT count(*) AS m FROM th)
+SELECT p.pid AS musa_id,
+       CASE WHEN (SELECT m FROM c) >= 1 THEN avg(d.dist) FILTER (WHERE d.rk <= 1) END AS head_nn1,
+       CASE WHEN (SELECT m FROM c) >= 2 THEN avg(d.dist) FILTER (WHERE d.rk <= 2) END AS head_nn2,
+       CASE WHEN (SELECT m FROM c) >= 3 THEN avg(d.dist) FILTER (WHERE d.rk <= 3) END AS head_nn3,
+       CASE WHEN (SELECT m FROM c) >= 4 THEN avg(d.dist) FILTER (WHERE d.rk <= 4) END AS head_nn4,
+       CASE WHEN (SELECT m FROM c) >= 5 THEN avg(d.dist) FILTER (WHERE d.rk <= 5) END AS head_nn5
+FROM home_points p LEFT JOIN d ON d.pid = p.pid AND d.rk <= 5
+GROUP BY p.pid
+"""
+
+ORACLES: dict[str, str] = {
+    "clean_homes": CLEAN_HOMES,
+    "sentinel_to_null": SENTINEL_TO_NULL,
+    "derive_home_attributes": DERIVE_HOME_ATTRIBUTES,
+    "complete_cases": COMPLETE_CASES,
+    "exclude_rows": EXCLUDE_ROWS,
+    "quantile_classes": QUANTILE_CLASSES,
+    "quantile_breaks": QUANTILE_BREAKS,
+    "summary_statistics": SUMMARY_STATISTICS,
+    "threshold_labels": THRESHOLD_LABELS,
+    "project_layer": PROJECT_LAYER,
+    "join_within": JOIN_WITHIN,
+    "join_intersects": JOIN_INTERSECTS,
+    "clip_points": CLIP_POINTS,
+    "count_within_radius": COUNT_WITHIN_RADIUS,
+    "knn_mean_distance": KNN_MEAN_DISTANCE,
+}

@@ -17,15 +17,34 @@ from plotwise.operators import homes as H
 from plotwise.operators import layers as L
 from plotwise.operators import overlay as O
 from plotwise.sources import census, geojson, kml
+from plotwise.session import materialize
 from plotwise.sources.tables import Tables
 
 
+_INDEXES: dict[tuple[str, str, str], O.ZoneIndex] = {}
+_PREPARED: dict[tuple[str, str, str], DataFrame] = {}
+
+
 class Workload:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.tables = Tables(spark, folder)
 
+    def prepared(self, name: str, build) -> DataFrame:
+        """A prepared table, checkpointed once per session and folder."""
+        key = (self.spark.sparkContext.applicationId, self.folder, name)
+        if key not in _PREPARED:
+            _PREPARED[key] = materialize(build())
+        return _PREPARED[key]
+
+    def index(self, name: str, zones, attrs: list[str]) -> O.ZoneIndex:
+        """The polygon index of one layer, built once per session and folder."""
+        key = (self.spark.sparkContext.applicationId, self.folder, name)
+        if key not in _INDEXES:
+            _INDEXES[key] = O.build_index(zones(), attrs)
+        return _INDEXES[key]
+
     # homes -----------------------------------------------------------------
     def homes(self, *columns: str) -> DataFrame:
         """Latest version of every home with the given columns (all when none).
@@ -72,18 +91,18 @@ class Workload:
         out = area.join(self.tract_estimates, "geoid", "left")
         return out.withColumn("pop_den", F.when(F.col("area_km2") != 0, F.try_divide(F.col("tot_pop"), F.col("area_km2"))))
 
-    @cached_property
+    @property
     def tract_index(self) -> O.ZoneIndex:
-        return O.build_index(self.tract_shapes, ["geoid"])
+        return self.index("tracts", lambda: self.tract_shapes, ["geoid"])
 
     # towns -------------------------------------------------------------------
     @cached_property
     def municipalities(self) -> DataFrame:
         return L.project_polygons(self.tables.municipalities.select("muni_id", "zonedesc", "geometry"))
 
-    @cached_property
+    @property
     def town_index(self) -> O.ZoneIndex:
-        return O.build_index(self.municipalities, ["muni_id", "zonedesc"])
+        return self.index("towns", lambda: self.municipalities, ["muni_id", "zonedesc"])
 
     @cached_property
     def town_names(self) -> list[str]:
@@ -97,27 +116,35 @@ class Workload:
         parsed = kml.placemark_polygons(self.tables.neighbourhood_placemarks)
         return L.project_polygons(parsed.select("name", "geometry"))
 
-    @cached_property
+    @property
     def neighbourhood_index(self) -> O.ZoneIndex:
-        return O.build_index(self.neighbourhoods, ["name"])
+        return self.index("neighbourhoods", lambda: self.neighbourhoods, ["name"])
 
     # special areas -----------------------------------------------------------
     def special_layer(self, layer: str) -> DataFrame:
         sa = self.tables.special_areas.filter(F.col("layer") == layer).select("area_id", "geometry")
         return L.project_polygons(sa)
 
+    def special_index(self, layer: str) -> O.ZoneIndex:
+        return self.index(f"special:{layer}", lambda: self.special_layer(layer), ["area_id"])
+
     # parks and amenities -----------------------------------------------------
     @cached_property
     def open_space(self) -> DataFrame:
         return geojson.parse_features(self.tables.open_space_features, "feature")
 
-    @cached_property
+    @property
     def parks(self) -> DataFrame:
         """Park centroids (objectid, park_group, x, y) in metres."""
-        return L.park_points(self.open_space)
+        return self.prepared("parks", lambda: L.park_points(self.open_space))
 
     def amenities(self, layer: str) -> DataFrame:
-        return L.amenity_points(self.tables.amenities, layer)
+        return self.prepared(f"amenities:{layer}", lambda: L.amenity_points(self.tables.amenities, layer))
+
+    @property
+    def points(self) -> DataFrame:
+        """(musa_id, x, y) of the located current homes."""
+        return self.prepared("home_points", lambda: self.located())
 
     @cached_property
     def trailheads(self) -> DataFrame:
