@@ -9,6 +9,7 @@ from plotwise.operators import homes as H
 from plotwise.operators import overlay as O
 from plotwise.operators import ranking as R
 from plotwise.plans.workload import Workload, home_tracts
+from plotwise.session import materialize
 
 
 def zone_price_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def zone_price_summary(spark: SparkSession, folder: str) -> DataFrame:
         (F.try_divide(F.col("pvty_pop"), F.col("tot_pop")) * 100).alias("pvty_pct"),
         (F.try_divide(F.col("white_pop"), F.col("tot_pop")) * 100).alias("white_pct"),
     )
-    rows = per_town.join(F.broadcast(t), "geoid", "left").withColumn("age", H.age())
+    rows = materialize(per_town.join(F.broadcast(t), "geoid", "left").withColumn("age", H.age()))
     out = rows.groupBy("zonedesc").agg(
         F.count(F.lit(1)).alias("n_homes"),
         F.avg("price").alias("mean_price"),
@@ -46,7 +47,7 @@ def zone_price_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("white_pct").alias("mean_white_pct"),
         F.avg("age").alias("mean_age"),
     )
-    medians = R.exact_quantiles(per_town, "price", [0.5], group="zonedesc").select(
+    medians = R.exact_quantiles(rows, "price", [0.5], group="zonedesc").select(
         "zonedesc", F.col("quantile").alias("median_price"))
     out = out.join(medians, "zonedesc", "left")
     cols = ["zonedesc", "n_homes", "median_price", "mean_price", "mean_tot_pop", "mean_pop_den", "mean_med_inc",
