@@ -177,19 +177,19 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
         ).select("_q", "_qx", "_qy", "_lvl", "_s", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
         cand = qb.join(idx, ["_lvl", "cx", "cy"])
         d = _dist(F.col("_qx"), F.col("_qy"), F.col("x"), F.col("y"))
-        final = F.col("_lvl") >= top_level
-        cand = cand.withColumn("dist", d).filter(final | (F.col("dist") <= F.col("_s")))
+        last = F.col("_lvl") >= top_level
+        # Only targets within the cell size matter: every one of them is in the block.
+        cand = cand.withColumn("dist", d).filter(last | (F.col("dist") <= F.col("_s")))
         cand = cand.select("_q", "_lvl", "dist", F.explode("_ids").alias("_t"))
         if exclude_self:
             cand = cand.filter(F.col("_t") != F.col("_q"))
         wr = Window.partitionBy("_q").orderBy("dist", "_t")
         top = cand.withColumn("rank", F.row_number().over(wr)).filter(F.col("rank") <= k)
         top = top.withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("_q")))
-        top = materialize(top.filter((F.col("_cnt") == k) | (F.col("_lvl") >= top_level)))
+        top = materialize(top.filter((F.col("_cnt") == k) | last))
         log.debug("nearest: round ranked")
         results.append(top.select(F.col("_q").alias(out_q), F.col("_t").alias(out_t), F.col("rank").cast("int"), "dist"))
-        done = top.select("_q").distinct()
-        rest = pending.filter(F.col("_lvl") < top_level).join(done, "_q", "left_anti")
+        rest = pending.filter(F.col("_lvl") < top_level).join(top.select("_q").distinct(), "_q", "left_anti")
         pending = materialize(rest.withColumn("_lvl", F.col("_lvl") + 1))
     out = results[0]
     for r in results[1:]:
