@@ -46,7 +46,7 @@ def _edges_cte(name: str, table: str, key: str, where: str = "TRUE") -> str:
 {name}_pv AS (SELECT zkey, pi, ri, vi, {_PX} AS x, {_PY} AS y FROM {name}_verts),
 {name}_edges AS (
   SELECT * FROM (
-    SELECT zkey, pi, x AS ax, y AS ay,
+    SELECT zkey, pi, ri, x AS ax, y AS ay,
            lead(x) OVER (PARTITION BY zkey, pi, ri ORDER BY vi) AS bx,
            lead(y) OVER (PARTITION BY zkey, pi, ri ORDER BY vi) AS by
     FROM {name}_pv) WHERE bx IS NOT NULL
@@ -233,7 +233,158 @@ FROM home_points p LEFT JOIN d ON d.pid = p.pid AND d.rk <= 5
 GROUP BY p.pid
 """
 
+_CENSUS = """
+census AS (
+  SELECT geoid,
+         max(CASE WHEN variable = 'B01001_001' THEN est END) AS tot_pop,
+         max(CASE WHEN variable = 'B23025_004' THEN est END) AS empl_pop,
+         max(CASE WHEN variable = 'B06011_001' THEN est END) AS med_inc,
+         max(CASE WHEN variable = 'B06012_002' THEN est END) AS pvty_pop,
+         max(CASE WHEN variable = 'B02001_002' THEN est END) AS white_pop,
+         max(CASE WHEN variable = 'B25002_003' THEN est END) AS vac_occ,
+         max(CASE WHEN variable = 'B25013_006' THEN est END) AS own_occ_bach,
+         max(CASE WHEN variable = 'B08013_001' THEN est END) AS tt_work,
+         max(CASE WHEN variable = 'B15012_009' THEN est END) AS sci_bach
+  FROM (SELECT geoid, variable, CASE WHEN estimate = -666666666 THEN NULL ELSE estimate END AS est
+        FROM tract_estimates WHERE year = 2019)
+  GROUP BY geoid
+)"""
+
+_TRACT_AREA = """
+tract_area AS (
+  SELECT zkey AS geoid, sum(CASE WHEN ri = 1 THEN a ELSE -a END) / 1e6 AS area_km2
+  FROM (SELECT zkey, pi, ri, abs(sum((ax - bx0) * ("by" - by0) - (bx - bx0) * (ay - by0))) / 2 AS a
+        FROM (SELECT *, first_value(ax) OVER (PARTITION BY zkey, pi, ri) AS bx0,
+                        first_value(ay) OVER (PARTITION BY zkey, pi, ri) AS by0 FROM tr_edges)
+        GROUP BY zkey, pi, ri)
+  GROUP BY zkey
+)"""
+
+CENSUS_WIDE = f"""
+WITH {_CENSUS}
+SELECT s.geoid, c.tot_pop, c.empl_pop, c.med_inc, c.pvty_pop, c.white_pop, c.vac_occ, c.own_occ_bach, c.tt_work,
+       c.sci_bach, s.geometry
+FROM tract_shapes s LEFT JOIN census c USING (geoid)
+"""
+
+ZONE_AREA_DENSITY = f"""
+WITH {_edges_cte("tr", "tract_shapes", "geoid")}, {_CENSUS}, {_TRACT_AREA}
+SELECT s.geoid, a.area_km2, c.tot_pop, CASE WHEN a.area_km2 <> 0 THEN c.tot_pop / a.area_km2 END AS pop_den
+FROM tract_shapes s LEFT JOIN tract_area a USING (geoid) LEFT JOIN census c USING (geoid)
+"""
+
+TRACT_ENRICHMENT = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_edges_cte("tr", "tract_shapes", "geoid")}, {_pip_cte("tr", "home_points")},
+{_CENSUS}, {_TRACT_AREA}
+SELECT h.musa_id, t.zkey AS geoid, c.tot_pop, c.med_inc, c.pvty_pop, c.white_pop,
+       CASE WHEN a.area_km2 <> 0 THEN c.tot_pop / a.area_km2 END AS pop_den
+FROM current_homes h
+LEFT JOIN (SELECT * FROM tr_pip WHERE within) t ON t.pid = h.musa_id
+LEFT JOIN census c ON c.geoid = t.zkey
+LEFT JOIN tract_area a ON a.geoid = t.zkey
+"""
+
+ZONE_PRICE_SUMMARY = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_edges_cte("tr", "tract_shapes", "geoid")}, {_pip_cte("tr", "home_points")},
+{_edges_cte("mu", "municipalities", "muni_id")}, {_pip_cte("mu", "home_points")}, {_CENSUS}, {_TRACT_AREA},
+home_tract AS (SELECT pid, min(zkey) AS geoid FROM tr_pip WHERE within GROUP BY pid),
+home_town AS (
+  SELECT DISTINCT p.pid, m.zonedesc FROM mu_pip p JOIN municipalities m ON m.muni_id = p.zkey WHERE p.within
+),
+rows AS (
+  SELECT h.musa_id, h.price, w.zonedesc, c.tot_pop, c.tot_pop / nullif(a.area_km2, 0) AS pop_den, c.med_inc,
+         100 * c.pvty_pop / nullif(c.tot_pop, 0) AS pvty_pct, 100 * c.white_pop / nullif(c.tot_pop, 0) AS white_pct,
+         2021 - nullif(h.built_year, 0) AS age
+  FROM current_homes h
+  JOIN home_town w ON w.pid = h.musa_id
+  LEFT JOIN home_tract t ON t.pid = h.musa_id
+  LEFT JOIN census c ON c.geoid = t.geoid
+  LEFT JOIN tract_area a ON a.geoid = t.geoid
+  WHERE h.price IS NOT NULL AND h.geometry IS NOT NULL
+)
+SELECT zonedesc, count(*) AS n_homes, median(price) AS median_price, avg(price) AS mean_price,
+       avg(tot_pop) AS mean_tot_pop, avg(pop_den) AS mean_pop_den, avg(med_inc) AS mean_med_inc,
+       avg(pvty_pct) AS mean_pvty_pct, avg(white_pct) AS mean_white_pct, avg(age) AS mean_age
+FROM rows GROUP BY zonedesc ORDER BY median_price DESC
+"""
+
+INDICATOR_COLUMNS = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_edges_cte("mu", "municipalities", "muni_id")}, {_pip_cte("mu", "home_points")},
+names AS (SELECT zonedesc, row_number() OVER (ORDER BY min(muni_id)) AS k FROM municipalities GROUP BY zonedesc),
+hits AS (
+  SELECT DISTINCT p.pid, n.k FROM mu_pip p JOIN municipalities m ON m.muni_id = p.zkey
+  JOIN names n ON n.zonedesc = m.zonedesc WHERE p.within
+)
+SELECT h.pid AS musa_id,
+       {", ".join(f"CAST(count(*) FILTER (WHERE k = {i}) AS INTEGER) AS town_{i}" for i in range(1, 11))}
+FROM home_points h LEFT JOIN hits USING (pid) GROUP BY h.pid
+"""
+
+JOIN_ZONES_TO_POINTS = rf"""
+WITH {CURRENT_HOMES}, {_POINTS},
+nb_polys AS (SELECT name, unnest(polygons) AS txt, generate_subscripts(polygons, 1) AS pi FROM neighbourhood_placemarks),
+nb_tuples AS (
+  SELECT name, pi, unnest(string_split_regex(trim(txt, E' \n\t\r'), '\s+')) AS tup,
+         generate_subscripts(string_split_regex(trim(txt, E' \n\t\r'), '\s+'), 1) AS k
+  FROM nb_polys
+),
+nb_texts AS (
+  SELECT name, pi, list({{'x': CAST(split_part(tup, ',', 1) AS DOUBLE), 'y': CAST(split_part(tup, ',', 2) AS DOUBLE)}}
+                        ORDER BY k) AS ring
+  FROM nb_tuples WHERE tup <> '' GROUP BY name, pi
+),
+nb_shapes AS (SELECT name, list([ring] ORDER BY pi) AS geometry FROM nb_texts GROUP BY name),
+{_edges_cte("nb", "nb_shapes", "name")}, {_pip_cte("nb", "home_points")}
+SELECT z.name, p.pid AS musa_id
+FROM neighbourhood_placemarks z LEFT JOIN (SELECT * FROM nb_pip WHERE intersects) p ON p.zkey = z.name
+"""
+
+_SCHOOLS = f"""
+sc AS (
+  SELECT amenity_id, type_, {_AX} AS x, {_AY} AS y FROM amenities
+  WHERE layer = 'school' AND lon IS NOT NULL AND lat IS NOT NULL AND county = 'CALDER'
+)"""
+
+SCHOOL_PROXIMITY_FEATURES = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_SCHOOLS},
+ds AS (
+  SELECT p.pid, min(sqrt((p.px - s.x) * (p.px - s.x) + (p.py - s.y) * (p.py - s.y))) AS d FROM home_points p, sc s GROUP BY p.pid
+),
+dp AS (
+  SELECT p.pid, sqrt((p.px - s.x) * (p.px - s.x) + (p.py - s.y) * (p.py - s.y)) AS d,
+         row_number() OVER (PARTITION BY p.pid ORDER BY sqrt((p.px - s.x) * (p.px - s.x) + (p.py - s.y) * (p.py - s.y)), s.amenity_id) AS rk
+  FROM home_points p, (SELECT * FROM sc WHERE starts_with(type_, 'Non-')) s
+),
+m AS (SELECT count(*) AS m FROM sc WHERE starts_with(type_, 'Non-'))
+SELECT p.pid AS musa_id, ds.d AS school_nn1,
+       CASE WHEN (SELECT m FROM m) >= 1 THEN avg(dp.d) FILTER (WHERE dp.rk <= 1) END AS privatesch_nn1,
+       CASE WHEN (SELECT m FROM m) >= 2 THEN avg(dp.d) FILTER (WHERE dp.rk <= 2) END AS privatesch_nn2,
+       CASE WHEN (SELECT m FROM m) >= 3 THEN avg(dp.d) FILTER (WHERE dp.rk <= 3) END AS privatesch_nn3
+FROM home_points p LEFT JOIN ds ON ds.pid = p.pid LEFT JOIN dp ON dp.pid = p.pid AND dp.rk <= 3
+GROUP BY p.pid, ds.d
+"""
+
+PAIRED_DISTANCE = f"""
+WITH {CURRENT_HOMES}, {_POINTS},
+h AS (SELECT pid, px, py, row_number() OVER (ORDER BY pid) - 1 AS i FROM home_points),
+s AS (
+  SELECT amenity_id, {_AX} AS x, {_AY} AS y, row_number() OVER (ORDER BY amenity_id) - 1 AS j FROM amenities
+  WHERE layer = 'school' AND lon IS NOT NULL AND lat IS NOT NULL AND starts_with(type_, 'Non-')
+),
+m AS (SELECT count(*) AS m FROM s)
+SELECT h.pid AS musa_id, s.amenity_id, sqrt((h.px - s.x) * (h.px - s.x) + (h.py - s.y) * (h.py - s.y)) AS dist
+FROM h LEFT JOIN s ON s.j = h.i % (SELECT m FROM m)
+"""
+
 ORACLES: dict[str, str] = {
+    "census_wide": CENSUS_WIDE,
+    "zone_area_density": ZONE_AREA_DENSITY,
+    "tract_enrichment": TRACT_ENRICHMENT,
+    "zone_price_summary": ZONE_PRICE_SUMMARY,
+    "indicator_columns": INDICATOR_COLUMNS,
+    "join_zones_to_points": JOIN_ZONES_TO_POINTS,
+    "school_proximity_features": SCHOOL_PROXIMITY_FEATURES,
+    "paired_distance": PAIRED_DISTANCE,
     "clean_homes": CLEAN_HOMES,
     "sentinel_to_null": SENTINEL_TO_NULL,
     "derive_home_attributes": DERIVE_HOME_ATTRIBUTES,
