@@ -162,6 +162,9 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
     def size_of(lv: Column) -> Column:
         return F.lit(coarse) * F.pow(F.lit(2.0), lv.cast("double"))
 
+    # the per-round index holds one row per target location and level
+    small_targets = _small(locs, BROADCAST_ROWS // 8)
+
     results: list[DataFrame] = []
     while True:
         levels = [r["_lvl"] for r in pending.select("_lvl").distinct().collect()]
@@ -175,7 +178,7 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
         qb = pending.withColumn("_s", s).select(
             "*", F.explode(_block(cell(F.col("_qx"), ox, s), cell(F.col("_qy"), oy, s))).alias("_c")
         ).select("_q", "_qx", "_qy", "_lvl", "_s", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
-        cand = qb.join(idx, ["_lvl", "cx", "cy"])
+        cand = qb.join(_maybe_broadcast(idx) if small_targets else idx, ["_lvl", "cx", "cy"])
         d = _dist(F.col("_qx"), F.col("_qy"), F.col("x"), F.col("y"))
         last = F.col("_lvl") >= top_level
         # Only targets within the cell size matter: every one of them is in the block.

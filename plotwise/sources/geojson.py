@@ -72,6 +72,7 @@ def read_feature_collection(spark: SparkSession, path: str,
                                              T.StructField("features", T.ArrayType(T.StringType()))]))
     docs = text.select(doc.alias("d"), "value")
     collections = docs.filter(F.col("d.type") == "FeatureCollection").select(F.explode("d.features").alias("feature"))
-    lines = spark.read.text(path).filter(F.col("value").contains('"Feature"') & ~F.col("value").contains("FeatureCollection"))
-    single = lines.select(F.trim(F.col("value")).alias("feature"))
+    lines = spark.read.text(path).select(F.trim(F.col("value")).alias("feature"))
+    kind = F.from_json("feature", T.StructType([T.StructField("type", T.StringType())]))["type"]
+    single = lines.filter(F.col("feature").startswith("{") & (kind == "Feature"))
     return parse_features(collections.unionByName(single), "feature", properties)
