@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from plotwise.functions.distributions import t_quantile, t_two_sided
 from plotwise.operators import homes as H
-from plotwise.operators import layers as L
 from plotwise.operators import proximity as P
 from plotwise.operators import regression as REG
 from plotwise.operators import spatial_stats as S

@@ -9,6 +9,7 @@ fixed-effects model), so predictions are one pass over the rows.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -329,3 +330,14 @@ def lagged_error_trend(spark: SparkSession, folder: str) -> DataFrame:
     rows = parts[0].unionByName(parts[1])
     reg = S.simple_regressions(rows, "model", "lag", "value")
     return reg.select("model", "n", "slope", "intercept", "r2")
+
+
+def morans_i_randomisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Moran's I of the baseline holdout errors with its expectation, variance,
+    z-score and two-sided normal p-value under randomisation."""
+    values, weights = _error_graph(baseline_holdout(spark, folder).rows)
+    r = S.morans_i_randomisation(values, weights)
+    z = r["z"]
+    p = None if z is None else math.erfc(abs(z) / math.sqrt(2.0))
+    row = (r["n"], r["moran_i"], r["expected"], r["variance"], z, p)
+    return spark.createDataFrame([row], "n bigint, moran_i double, expected double, variance double, z double, p_value double")

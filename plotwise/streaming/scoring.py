@@ -11,7 +11,6 @@ home are scored as they arrive; the latest one is the valid price.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plotwise.operators import homes as H
