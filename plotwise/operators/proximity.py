@@ -13,7 +13,9 @@ square grid cells and matched by equi-joins on cell, so Spark hash-partitions
   candidates within its cell size s: any target closer than s lies in the 3x3
   block.  Queries that are not final move to a level twice as coarse; at the
   coarsest level the block spans every target.  Each round is checkpointed.
-* The nearest-edge search uses the same widening over boundary segments.
+* The nearest-edge search widens the same way over boundary segments grouped
+  per fine cell, pruning groups by a box lower bound against a vertex upper
+  bound, so a far query measures only the edges that can be nearest.
 """
 
 from __future__ import annotations
@@ -119,15 +121,21 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
     gets them all.  With ``exclude_self`` a target whose id equals the query's
     id is skipped (queries and targets then share one id space).  Inputs hold
     an id and non-null x, y in metres.
+
+    Each round joins the pending queries' 3x3 blocks with the target index of
+    their level and keeps, per query, the k best candidates within the cell
+    size (a bounded aggregate, combined map-side before the shuffle).  One
+    checkpoint per round holds both the finished queries and those that move on.
     """
     need = k + (1 if exclude_self else 0)
     out_q, out_t = names or (qid, tid)
     t = targets.select(F.col(tid).alias("_t"), "x", "y")
+    # Spark limits each location's ranks before the shuffle (a window group limit).
     w = Window.partitionBy("x", "y").orderBy("_t")
     capped = t.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= need)
     locs = materialize(capped.groupBy("x", "y").agg(F.array_sort(F.collect_list("_t")).alias("_ids")))
     log.debug("nearest: target locations ready")
-    q = materialize(queries.select(F.col(qid).alias("_q"), F.col("x").alias("_qx"), F.col("y").alias("_qy")))
+    q = queries.select(F.col(qid).alias("_q"), F.col("x").alias("_qx"), F.col("y").alias("_qy"))
     ext = _extent([locs, q.select(F.col("_qx").alias("x"), F.col("_qy").alias("y"))])
     empty = q.sparkSession.createDataFrame([], f"{out_q} {q.schema['_q'].dataType.simpleString()}, "
                                            f"{out_t} {t.schema['_t'].dataType.simpleString()}, rank int, dist double")
@@ -140,9 +148,12 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
     def cell(v: Column, o: float, s: Column) -> Column:
         return F.floor((v - o) / s)
 
+    def size_of(lv: Column) -> Column:
+        return F.lit(coarse) * F.pow(F.lit(2.0), lv.cast("double"))
+
     # Starting level from the target density around the query: the targets in
     # the 3x3 block of coarse cells, or the overall density where that block
-    # holds too few.
+    # holds too few.  The density table has one row per occupied coarse cell.
     kx = cell(F.col("x"), ox, F.lit(coarse))
     ky = cell(F.col("y"), oy, F.lit(coarse))
     per_cell = locs.groupBy(kx.alias("_kx0"), ky.alias("_ky0")).agg(F.sum(F.size("_ids")).alias("_m"))
@@ -156,17 +167,14 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
     radius = F.when(F.col("_m9") >= need, local_r).otherwise(F.lit(max(global_r, coarse)))
     start = F.ceil(F.log2(radius / F.lit(coarse)))
     level = F.least(F.greatest(start, F.lit(finest_level)), F.lit(top_level)).cast("int")
-    pending = materialize(q.select("_q", "_qx", "_qy", level.alias("_lvl")))
-    log.debug("nearest: starting levels ready")
-
-    def size_of(lv: Column) -> Column:
-        return F.lit(coarse) * F.pow(F.lit(2.0), lv.cast("double"))
+    pending = q.select("_q", "_qx", "_qy", level.alias("_lvl"))
 
     # the per-round index holds one row per target location and level
     small_targets = _small(locs, BROADCAST_ROWS // 8)
 
     results: list[DataFrame] = []
     while True:
+        pending = materialize(pending)
         levels = [r["_lvl"] for r in pending.select("_lvl").distinct().collect()]
         if not levels:
             break
@@ -178,22 +186,22 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
         qb = pending.withColumn("_s", s).select(
             "*", F.explode(_block(cell(F.col("_qx"), ox, s), cell(F.col("_qy"), oy, s))).alias("_c")
         ).select("_q", "_qx", "_qy", "_lvl", "_s", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
-        cand = qb.join(_maybe_broadcast(idx) if small_targets else idx, ["_lvl", "cx", "cy"])
+        cand = qb.join(_maybe_broadcast(idx) if small_targets else idx, ["_lvl", "cx", "cy"], "left")
         d = _dist(F.col("_qx"), F.col("_qy"), F.col("x"), F.col("y"))
         last = F.col("_lvl") >= top_level
         # Only targets within the cell size matter: every one of them is in the block.
-        cand = cand.withColumn("dist", d).filter(last | (F.col("dist") <= F.col("_s")))
-        cand = cand.select("_q", "_lvl", "dist", F.explode("_ids").alias("_t"))
-        if exclude_self:
-            cand = cand.filter(F.col("_t") != F.col("_q"))
-        wr = Window.partitionBy("_q").orderBy("dist", "_t")
-        top = cand.withColumn("rank", F.row_number().over(wr)).filter(F.col("rank") <= k)
-        top = top.withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("_q")))
-        top = materialize(top.filter((F.col("_cnt") == k) | last))
+        keep = last | (d <= F.col("_s"))
+        cand = cand.select("_q", "_qx", "_qy", "_lvl", d.alias("dist"),
+                           F.explode_outer(F.when(keep, F.col("_ids"))).alias("_t"))
+        ok = F.col("_t").isNotNull() & (F.col("_t") != F.col("_q")) if exclude_self else F.col("_t").isNotNull()
+        best = cand.groupBy("_q", "_qx", "_qy", "_lvl").agg(
+            F.slice(F.array_sort(F.collect_list(F.when(ok, F.struct("dist", "_t")))), 1, k).alias("_top"))
+        best = materialize(best.withColumn("_final", (F.size("_top") == k) | last))
         log.debug("nearest: round ranked")
-        results.append(top.select(F.col("_q").alias(out_q), F.col("_t").alias(out_t), F.col("rank").cast("int"), "dist"))
-        rest = pending.filter(F.col("_lvl") < top_level).join(top.select("_q").distinct(), "_q", "left_anti")
-        pending = materialize(rest.withColumn("_lvl", F.col("_lvl") + 1))
+        done = best.filter("_final").select("_q", F.posexplode("_top").alias("_pos", "_c"))
+        results.append(done.select(F.col("_q").alias(out_q), F.col("_c._t").alias(out_t),
+                                   (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_c.dist").alias("dist")))
+        pending = best.filter(~F.col("_final")).select("_q", "_qx", "_qy", (F.col("_lvl") + 1).alias("_lvl"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -223,12 +231,18 @@ def knn_mean_distances(queries: DataFrame, targets: DataFrame, ks: list[int], qi
 # ----------------------------------------------------------------------------
 
 def nearest_edge_distance(queries: DataFrame, edges: DataFrame, qid: str, name: str,
-                          start_cells: int = 16, growth: int = 4) -> DataFrame:
+                          start_cells: int = 16, growth: int = 4, group_cells: int = 8) -> DataFrame:
     """(qid, name): distance from each query point to the closest edge.
 
-    ``edges`` holds segments (ax, ay, bx, by).  Each round indexes every edge
-    in the cells its bounding box covers; a query whose best candidate is
-    within the cell size is final.  Null when there are no edges.
+    ``edges`` holds segments (ax, ay, bx, by).  A round with cell size s keys
+    every edge to the fine cells (side s / group_cells) its bounding box covers
+    and groups the edges per fine cell, with the group's bounding box and one
+    of its vertices.  A query meets the groups of its 3x3 block: the nearest
+    vertex bounds its distance from above, each group's box from below, and
+    only groups whose box is no farther than that bound (and the cell size)
+    have their edges measured.  A query whose best edge lies within s is final,
+    since every edge that close has a grouped cell in the block; the others
+    move to a cell size ``growth`` times larger.  Null when there are no edges.
     """
     e = materialize(edges.select("ax", "ay", "bx", "by"))
     q = queries.select(F.col(qid).alias("_q"), F.col("x").alias("_qx"), F.col("y").alias("_qy"))
@@ -238,30 +252,56 @@ def nearest_edge_distance(queries: DataFrame, edges: DataFrame, qid: str, name:
         return q.select(F.col("_q").alias(qid), F.lit(None).cast("double").alias(name))
     ox, oy, span = ext
     s = span / start_cells
-    pending = materialize(q)
+    pending = q
     results = []
     while True:
+        pending = materialize(pending)
+        if pending.isEmpty():
+            break
         final = s >= span
+        log.debug("nearest edge: round with cell size %.1f", s)
+        g = s / group_cells
         ex = e.withColumns({
-            "_x0": F.floor((F.least("ax", "bx") - ox) / s), "_x1": F.floor((F.greatest("ax", "bx") - ox) / s),
-            "_y0": F.floor((F.least("ay", "by") - oy) / s), "_y1": F.floor((F.greatest("ay", "by") - oy) / s),
+            "_x0": F.floor((F.least("ax", "bx") - ox) / g), "_x1": F.floor((F.greatest("ax", "bx") - ox) / g),
+            "_y0": F.floor((F.least("ay", "by") - oy) / g), "_y1": F.floor((F.greatest("ay", "by") - oy) / g),
         })
-        idx = ex.select("ax", "ay", "bx", "by", F.explode(F.sequence("_x0", "_x1")).alias("cx"), "_y0", "_y1")
-        idx = idx.select("ax", "ay", "bx", "by", "cx", F.explode(F.sequence("_y0", "_y1")).alias("cy"))
+        fine = ex.select("ax", "ay", "bx", "by", F.explode(F.sequence("_x0", "_x1")).alias("gx"), "_y0", "_y1")
+        fine = fine.select("ax", "ay", "bx", "by", "gx", F.explode(F.sequence("_y0", "_y1")).alias("gy"))
+        groups = materialize(fine.groupBy("gx", "gy").agg(
+            F.min(F.least("ax", "bx")).alias("minx"), F.max(F.greatest("ax", "bx")).alias("maxx"),
+            F.min(F.least("ay", "by")).alias("miny"), F.max(F.greatest("ay", "by")).alias("maxy"),
+            F.min(F.struct("ax", "ay")).alias("rep"),
+            F.collect_list(F.struct("ax", "ay", "bx", "by")).alias("_edges"),
+        ).withColumns({"cx": F.floor(F.col("gx") / group_cells), "cy": F.floor(F.col("gy") / group_cells)}))
+        boxes = groups.select("cx", "cy", "gx", "gy", "minx", "maxx", "miny", "maxy", "rep")
+        members = groups.select("gx", "gy", "_edges")
         qb = pending.select("*", F.explode(_block(F.floor((F.col("_qx") - ox) / s), F.floor((F.col("_qy") - oy) / s))).alias("_c"))
         qb = qb.select("_q", "_qx", "_qy", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
-        cand = qb.join(_maybe_broadcast(idx), ["cx", "cy"])
-        d = segment_distance(F.col("_qx"), F.col("_qy"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-        best = cand.groupBy("_q").agg(F.min(d).alias("_d"))
-        best = materialize(best if final else best.filter(F.col("_d") <= s))
-        results.append(best)
+        cand = qb.join(_maybe_broadcast(boxes), ["cx", "cy"], "left")
+        px, py = F.col("_qx"), F.col("_qy")
+        bx = F.greatest(F.col("minx") - px, F.lit(0.0), px - F.col("maxx"))
+        by = F.greatest(F.col("miny") - py, F.lit(0.0), py - F.col("maxy"))
+        lower = F.sqrt(bx * bx + by * by)
+        upper = _dist(px, py, F.col("rep.ax"), F.col("rep.ay"))
+        per_q = cand.groupBy("_q", "_qx", "_qy").agg(
+            F.min(upper).alias("_u"),
+            F.collect_list(F.when(F.col("gx").isNotNull(), F.struct(lower.alias("lb"), "gx", "gy"))).alias("_g"))
+        bound = F.col("_u") if final else F.least(F.col("_u"), F.lit(s))
+        kept = per_q.select("_q", "_qx", "_qy", F.explode_outer(F.filter("_g", lambda z: z["lb"] <= bound)).alias("_k"))
+        kept = kept.select("_q", "_qx", "_qy", F.col("_k.gx").alias("gx"), F.col("_k.gy").alias("gy"))
+        near = kept.join(_maybe_broadcast(members), ["gx", "gy"], "left")
+        near = near.select("_q", "_qx", "_qy", F.explode_outer("_edges").alias("_e"))
+        d = segment_distance(px, py, F.col("_e.ax"), F.col("_e.ay"), F.col("_e.bx"), F.col("_e.by"))
+        best = near.groupBy("_q", "_qx", "_qy").agg(F.min(d).alias("_d"))
+        done = F.lit(True) if final else F.coalesce(F.col("_d") <= s, F.lit(False))
+        best = materialize(best.withColumn("_final", done))
+        log.debug("nearest edge: round measured")
+        results.append(best.filter("_final").select("_q", "_d"))
         if final:
             break
-        pending = materialize(pending.join(best.select("_q"), "_q", "left_anti"))
-        if pending.isEmpty():
-            break
+        pending = best.filter(~F.col("_final")).select("_q", "_qx", "_qy")
         s *= growth
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return q.select("_q").join(out, "_q", "left").select(F.col("_q").alias(qid), F.col("_d").alias(name))
+    return out.select(F.col("_q").alias(qid), F.col("_d").alias(name))

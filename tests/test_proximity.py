@@ -97,3 +97,28 @@ def test_nearest_edge_distance(spark):
 
     for qi, x, y in q:
         assert math.isclose(got[qi], min(seg_d(x, y, *s) for s in segs), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_nearest_edge_distance_long_strips_and_far_points(spark):
+    rnd = random.Random(11)
+    segs = []
+    for strip in range(3):  # wavy strips of many short edges
+        y0 = 2000.0 * strip
+        pts = [(x * 25.0, y0 + 40.0 * math.sin(x / 7.0) + strip) for x in range(200)]
+        segs += [(a[0], a[1], b[0], b[1]) for a, b in zip(pts, pts[1:])]
+    q = [(i, rnd.random() * 60000 - 30000, rnd.random() * 60000 - 30000) for i in range(120)]
+    q.append((999, segs[10][0], segs[10][1]))  # exactly on a vertex
+    edf = spark.createDataFrame(segs, "ax double, ay double, bx double, by double")
+    qdf = spark.createDataFrame(q, "qid long, x double, y double")
+    got = {r[0]: r[1] for r in P.nearest_edge_distance(qdf, edf, "qid", "d").collect()}
+
+    def seg_d(px, py, ax, ay, bx, by):
+        dx, dy = bx - ax, by - ay
+        L2 = dx * dx + dy * dy
+        t = 0 if L2 == 0 else max(0, min(1, ((px - ax) * dx + (py - ay) * dy) / L2))
+        return math.hypot(px - ax - t * dx, py - ay - t * dy)
+
+    assert set(got) == {qi for qi, _, _ in q}
+    assert got[999] == 0.0
+    for qi, x, y in q:
+        assert math.isclose(got[qi], min(seg_d(x, y, *s) for s in segs), rel_tol=1e-9, abs_tol=1e-9)
