@@ -376,6 +376,108 @@ SELECT h.pid AS musa_id, s.amenity_id, sqrt((h.px - s.x) * (h.px - s.x) + (h.py
 FROM h LEFT JOIN s ON s.j = h.i % (SELECT m FROM m)
 """
 
+def _segment_distance(px: str, py: str) -> str:
+    """Distance from (px, py) to the edge (ax, ay)-(bx, by), clamped projection."""
+    dx, dy = "(e.bx - e.ax)", '(e."by" - e.ay)'
+    len2 = f"({dx} * {dx} + {dy} * {dy})"
+    t = f"(CASE WHEN {len2} > 0 THEN greatest(0.0, least(1.0, (({px} - e.ax) * {dx} + ({py} - e.ay) * {dy}) / {len2})) ELSE 0.0 END)"
+    qx, qy = f"(e.ax + {t} * {dx})", f"(e.ay + {t} * {dy})"
+    return f"sqrt(({px} - {qx}) * ({px} - {qx}) + ({py} - {qy}) * ({py} - {qy}))"
+
+
+def _layer_distance_ctes(name: str, layer: str) -> str:
+    """(pid, d): 0 for points in or on a polygon of the layer, else the nearest edge distance."""
+    return f"""{_edges_cte(name, "special_areas", "area_id", f"layer = '{layer}'")}, {_pip_cte(name, "home_points")},
+{name}_near AS (SELECT p.pid, min({_segment_distance("p.px", "p.py")}) AS d FROM home_points p, {name}_edges e GROUP BY p.pid),
+{name}_dist AS (
+  SELECT p.pid, CASE WHEN i.pid IS NOT NULL THEN 0.0 ELSE n.d END AS d
+  FROM home_points p
+  LEFT JOIN (SELECT DISTINCT pid FROM {name}_pip WHERE intersects) i ON i.pid = p.pid
+  LEFT JOIN {name}_near n ON n.pid = p.pid
+)"""
+
+
+DISTANCE_TO_LAYER = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_layer_distance_ctes("fp", "floodplain")}, {_layer_distance_ctes("lm", "landmark")}
+SELECT p.pid AS musa_id, f.d AS flood_dist, l.d AS landmark_dist
+FROM home_points p LEFT JOIN fp_dist f ON f.pid = p.pid LEFT JOIN lm_dist l ON l.pid = p.pid
+"""
+
+_PX2, _PY2 = _proj("v[1]", "v[2]")
+
+#: Park centroids: distinct GeoJSON features with a geometry and a park group,
+#: projected, with area-weighted centroids from moments about each ring's first vertex.
+_PARKS = f"""
+os_features AS (
+  SELECT CAST(json_extract(feature, '$.properties.OBJECTID') AS BIGINT) AS objectid,
+         json_extract_string(feature, '$.properties.PARK_GROUP') AS park_group,
+         json_extract_string(feature, '$.geometry.type') AS gtype,
+         json_extract(feature, '$.geometry.coordinates') AS coords
+  FROM (SELECT DISTINCT feature FROM open_space_features)
+),
+os_geom AS (
+  SELECT objectid, park_group,
+         CASE WHEN gtype = 'Polygon' THEN [TRY_CAST(coords AS DOUBLE[][][])]
+              WHEN gtype = 'MultiPolygon' THEN TRY_CAST(coords AS DOUBLE[][][][]) END AS geom
+  FROM os_features WHERE park_group IS NOT NULL
+),
+os_parts AS (SELECT objectid, park_group, unnest(geom) AS part, generate_subscripts(geom, 1) AS pi FROM os_geom WHERE geom IS NOT NULL),
+os_rings AS (SELECT objectid, park_group, pi, unnest(part) AS ring, generate_subscripts(part, 1) AS ri FROM os_parts),
+os_verts AS (SELECT objectid, park_group, pi, ri, unnest(ring) AS v, generate_subscripts(ring, 1) AS vi FROM os_rings),
+os_pv AS (SELECT objectid, park_group, pi, ri, vi, {_PX2} AS x, {_PY2} AS y FROM os_verts),
+os_rel AS (
+  SELECT *, x - first_value(x) OVER w AS ax, y - first_value(y) OVER w AS ay,
+         lead(x) OVER w - first_value(x) OVER w AS bx, lead(y) OVER w - first_value(y) OVER w AS "by",
+         first_value(x) OVER w AS x0, first_value(y) OVER w AS y0
+  FROM os_pv WINDOW w AS (PARTITION BY objectid, pi, ri ORDER BY vi ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+os_ring_sums AS (
+  SELECT objectid, park_group, pi, ri, any_value(x0) AS x0, any_value(y0) AS y0,
+         sum(ax * "by" - bx * ay) AS a2,
+         sum((ax + bx) * (ax * "by" - bx * ay)) AS qx,
+         sum((ay + "by") * (ax * "by" - bx * ay)) AS qy
+  FROM os_rel WHERE bx IS NOT NULL GROUP BY objectid, park_group, pi, ri
+),
+parks AS (
+  SELECT objectid, park_group, sum(mx) / sum(area) AS x, sum(my) / sum(area) AS y
+  FROM (SELECT objectid, park_group,
+               abs(a2) / 2 * CASE WHEN ri = 1 THEN 1.0 ELSE -1.0 END AS area,
+               (qx / 6 + a2 / 2 * x0) * sign(a2) * CASE WHEN ri = 1 THEN 1.0 ELSE -1.0 END AS mx,
+               (qy / 6 + a2 / 2 * y0) * sign(a2) * CASE WHEN ri = 1 THEN 1.0 ELSE -1.0 END AS my
+        FROM os_ring_sums)
+  GROUP BY objectid, park_group
+  HAVING sum(area) <> 0
+)"""
+
+ZONE_CENTROIDS = f"""
+WITH {_PARKS}
+SELECT objectid, park_group, x AS cx, y AS cy FROM parks
+"""
+
+JOIN_WITHIN_RADIUS = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_PARKS}
+SELECT p.pid AS musa_id, k.objectid, sqrt((p.px - k.x) * (p.px - k.x) + (p.py - k.y) * (p.py - k.y)) AS dist
+FROM home_points p, parks k
+WHERE sqrt((p.px - k.x) * (p.px - k.x) + (p.py - k.y) * (p.py - k.y)) < 500.0
+"""
+
+PARK_PROXIMITY_FEATURES = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_PARKS},
+d AS (
+  SELECT p.pid, sqrt((p.px - k.x) * (p.px - k.x) + (p.py - k.y) * (p.py - k.y)) AS dist,
+         row_number() OVER (PARTITION BY p.pid ORDER BY sqrt((p.px - k.x) * (p.px - k.x) + (p.py - k.y) * (p.py - k.y)), k.objectid) AS rk
+  FROM home_points p, parks k
+),
+c AS (SELECT count(*) AS m FROM parks)
+SELECT p.pid AS musa_id,
+       CASE WHEN (SELECT m FROM c) >= 1 THEN avg(d.dist) FILTER (WHERE d.rk <= 1) END AS park_nn1,
+       CASE WHEN (SELECT m FROM c) >= 2 THEN avg(d.dist) FILTER (WHERE d.rk <= 2) END AS park_nn2,
+       CASE WHEN (SELECT m FROM c) >= 3 THEN avg(d.dist) FILTER (WHERE d.rk <= 3) END AS park_nn3
+FROM home_points p LEFT JOIN d ON d.pid = p.pid AND d.rk <= 3
+GROUP BY p.pid
+"""
+
+
 ORACLES: dict[str, str] = {
     "census_wide": CENSUS_WIDE,
     "zone_area_density": ZONE_AREA_DENSITY,
@@ -400,4 +502,8 @@ ORACLES: dict[str, str] = {
     "clip_points": CLIP_POINTS,
     "count_within_radius": COUNT_WITHIN_RADIUS,
     "knn_mean_distance": KNN_MEAN_DISTANCE,
+    "distance_to_layer": DISTANCE_TO_LAYER,
+    "zone_centroids": ZONE_CENTROIDS,
+    "join_within_radius": JOIN_WITHIN_RADIUS,
+    "park_proximity_features": PARK_PROXIMITY_FEATURES,
 }
