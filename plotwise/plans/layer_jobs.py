@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plotwise.operators import density as D
 from plotwise.operators import layers as L
 from plotwise.operators import overlay as O
 from plotwise.operators import proximity as P
@@ -47,6 +48,19 @@ def zone_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return Workload(spark, folder).parks.select("objectid", "park_group", F.col("x").alias("cx"), F.col("y").alias("cy"))
 
 
+def density_grid(spark: SparkSession, folder: str, nodes: int = 100, levels: int = 40) -> DataFrame:
+    """Kernel density surfaces of park centroids and private schools, as the maps shade them.
+
+    One row per (layer, grid node): the 2-D Gaussian kernel density on a
+    ``nodes`` x ``nodes`` grid over the layer's extent in metres, and its band
+    among ``levels`` equal-width density levels.
+    """
+    w = Workload(spark, folder)
+    parks = w.parks.select(F.lit("park").alias("layer"), "x", "y")
+    private = L.private_schools(w.schools).select(F.lit("private_school").alias("layer"), "x", "y")
+    return D.kernel_density_grid(parks.unionByName(private), "layer", nodes, levels)
+
+
 def join_within(spark: SparkSession, folder: str) -> DataFrame:
     """Each current home with every tract that strictly contains it (null when none)."""
     w = Workload(spark, folder)
