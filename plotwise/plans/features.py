@@ -72,10 +72,11 @@ def home_core(w: Workload) -> DataFrame:
 def build_features(w: Workload) -> DataFrame:
     core = materialize(home_core(w))
     pts = core.select("musa_id", "x", "y")
-    head = P.knn_mean_distances(pts, w.trailheads.select("amenity_id", "x", "y"), [5], "musa_id", "amenity_id", "head_nn")
-    park = P.knn_mean_distances(pts, w.parks.select("objectid", "x", "y"), [1], "musa_id", "objectid", "park_nn")
-    priv = P.knn_mean_distances(pts, L.private_schools(w.schools).select("amenity_id", "x", "y"), [1], "musa_id",
-                                "amenity_id", "_p")
+    head = w.knn_means("trailheads", lambda: w.trailheads.select("amenity_id", "x", "y"), "amenity_id", [5], "head_nn")
+    # three nearest parks, shared with the park proximity features
+    park = w.knn_means("parks", lambda: w.parks.select("objectid", "x", "y"), "objectid", [1], "park_nn", k=3)
+    priv = w.knn_means("private_schools", lambda: L.private_schools(w.schools).select("amenity_id", "x", "y"),
+                       "amenity_id", [1], "_p")
     pg = P.count_within_radius(pts, w.playgrounds.select("x", "y"), 500.0, "musa_id", "pgcount500m")
     flood = _distance_to_layer(w, core, "floodplain", "in_flood", "flood_dist")
     land = _distance_to_layer(w, core, "landmark", "in_landmark", "landmark_dist")

@@ -144,14 +144,14 @@ def count_within_radius(spark: SparkSession, folder: str, radius: float = 500.0)
 def knn_mean_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distance from each home to its 1..5 nearest trailheads."""
     w = Workload(spark, folder)
-    return P.knn_mean_distances(w.points, w.trailheads.select("amenity_id", "x", "y"), [1, 2, 3, 4, 5],
-                                "musa_id", "amenity_id", "head_nn")
+    return w.knn_means("trailheads", lambda: w.trailheads.select("amenity_id", "x", "y"), "amenity_id",
+                       [1, 2, 3, 4, 5], "head_nn")
 
 
 def park_proximity_features(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distance from each home to its 1..3 nearest park centroids."""
     w = Workload(spark, folder)
-    return P.knn_mean_distances(w.points, w.parks.select("objectid", "x", "y"), [1, 2, 3], "musa_id", "objectid", "park_nn")
+    return w.knn_means("parks", lambda: w.parks.select("objectid", "x", "y"), "objectid", [1, 2, 3], "park_nn")
 
 
 #: County whose schools count for the school-distance features (exact spelling).

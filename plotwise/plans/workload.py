@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plotwise.operators import homes as H
 from plotwise.operators import layers as L
 from plotwise.operators import overlay as O
+from plotwise.operators import proximity as P
 from plotwise.sources import census, geojson, kml
 from plotwise.session import materialize
 from plotwise.sources.tables import Tables
@@ -146,6 +147,21 @@ class Workload:
         """(musa_id, x, y) of the located current homes."""
         return self.prepared("home_points", lambda: self.located())
 
+    def nearest_pairs(self, name: str, targets, tid: str, k: int) -> DataFrame:
+        """(musa_id, tid, rank, dist): the k nearest targets of every located current home.
+
+        Checkpointed once per session, folder, target layer and k, so the jobs
+        that need the same search (the feature table and the proximity
+        features) run it once.  ``targets`` builds (tid, x, y).
+        """
+        return self.prepared(f"nearest:{name}:{k}", lambda: P.nearest(self.points, targets(), k, "musa_id", tid))
+
+    def knn_means(self, name: str, targets, tid: str, ks: list[int], prefix: str, k: int | None = None) -> DataFrame:
+        """One row per located current home: mean distance to its k nearest targets, for each k in ``ks``."""
+        pairs = self.nearest_pairs(name, targets, tid, k or max(ks))
+        means = P.mean_of_nearest(pairs, "musa_id", ks, prefix)
+        return self.points.select("musa_id").join(means, "musa_id", "left")
+
     @cached_property
     def trailheads(self) -> DataFrame:
         return self.amenities("trailhead")
