@@ -16,6 +16,10 @@ JOBS = [
     layer_jobs.join_within_radius,
     layer_jobs.knn_mean_distance,
     layer_jobs.paired_distance,
+    layer_jobs.park_proximity_features,
+    layer_jobs.distance_to_layer,
+    layer_jobs.density_grid,
+    model_jobs.knn_graph,
     features.baseline_features,
     valuation.holdout_evaluation,
     valuation.error_by_tract,
@@ -47,3 +51,10 @@ def test_polygon_join_keeps_homes_in_place(spark, data_dir):
     assert "BroadcastHashJoin" in text and "LeftOuter" in text
     # the homes move once, to choose each home's current record
     assert text.count("hashpartitioning(musa_id") == 1
+
+
+def test_density_sums_are_combined_before_the_shuffle(spark, data_dir):
+    df = layer_jobs.density_grid(spark, os.path.join(data_dir, "sf0.001"))
+    text = plan_text(df)
+    assert "partial_sum(_w" in text
+    assert "BroadcastHashJoin" in text
