@@ -478,6 +478,37 @@ GROUP BY p.pid
 """
 
 
+READ_OPEN_SPACE_GEOJSON = """
+WITH f AS (
+  SELECT CAST(json_extract(feature, '$.properties.OBJECTID') AS BIGINT) AS objectid,
+         json_extract_string(feature, '$.properties.PARK_NAME') AS park_name,
+         json_extract_string(feature, '$.properties.PARK_GROUP') AS park_group,
+         CAST(json_extract(feature, '$.properties.ACRES') AS DOUBLE) AS acres,
+         json_extract_string(feature, '$.geometry.type') AS gtype,
+         json_extract(feature, '$.geometry.coordinates') AS coords
+  FROM (SELECT DISTINCT feature FROM open_space_features)
+)
+SELECT objectid, park_name, park_group, acres,
+       CASE WHEN gtype = 'Polygon'
+            THEN [list_transform(TRY_CAST(coords AS DOUBLE[][][]), lambda r: list_transform(r, lambda p: {'x': p[1], 'y': p[2]}))]
+            WHEN gtype = 'MultiPolygon'
+            THEN list_transform(TRY_CAST(coords AS DOUBLE[][][][]),
+                                lambda part: list_transform(part, lambda r: list_transform(r, lambda p: {'x': p[1], 'y': p[2]})))
+       END AS geometry
+FROM f
+"""
+
+READ_NEIGHBOURHOOD_KML = r"""
+SELECT name,
+       regexp_replace(description, '^\s*<!\[CDATA\[(.*)\]\]>\s*$', '\1', 's') AS description,
+       CAST(len(polygons) AS INTEGER) AS n_parts,
+       list_transform(polygons, lambda t: [list_transform(
+           list_filter(regexp_split_to_array(regexp_replace(t, '^\s+|\s+$', '', 'g'), '\s+'), lambda u: length(u) > 0),
+           lambda u: {'x': CAST(split_part(u, ',', 1) AS DOUBLE), 'y': CAST(split_part(u, ',', 2) AS DOUBLE)})]) AS geometry
+FROM neighbourhood_placemarks
+"""
+
+
 ORACLES: dict[str, str] = {
     "census_wide": CENSUS_WIDE,
     "zone_area_density": ZONE_AREA_DENSITY,
@@ -506,4 +537,6 @@ ORACLES: dict[str, str] = {
     "zone_centroids": ZONE_CENTROIDS,
     "join_within_radius": JOIN_WITHIN_RADIUS,
     "park_proximity_features": PARK_PROXIMITY_FEATURES,
+    "read_open_space_geojson": READ_OPEN_SPACE_GEOJSON,
+    "read_neighbourhood_kml": READ_NEIGHBOURHOOD_KML,
 }
