@@ -509,6 +509,23 @@ FROM neighbourhood_placemarks
 """
 
 
+GROUP_MEAN_BY_TOWN_AND_CLASS = f"""
+WITH {CURRENT_HOMES}, {_POINTS}, {_edges_cte("mu", "municipalities", "muni_id")}, {_pip_cte("mu", "home_points")},
+classes AS (
+  SELECT musa_id,
+         CASE WHEN price IS NULL THEN NULL
+              ELSE CAST(ntile(5) OVER (PARTITION BY price IS NULL ORDER BY price, musa_id) AS INTEGER) END AS price_class
+  FROM current_homes
+),
+lab AS (SELECT musa_id, price FROM current_homes WHERE to_predict = 0 AND price IS NOT NULL AND geometry IS NOT NULL),
+town AS (SELECT DISTINCT t.pid, m.zonedesc FROM mu_pip t JOIN municipalities m ON m.muni_id = t.zkey WHERE t.within),
+per AS (SELECT l.musa_id, l.price, t.zonedesc FROM lab l LEFT JOIN town t ON t.pid = l.musa_id)
+SELECT per.zonedesc, c.price_class, count(*) AS n, avg(per.price) AS mean_price
+FROM per LEFT JOIN classes c USING (musa_id)
+GROUP BY per.zonedesc, c.price_class
+"""
+
+
 ORACLES: dict[str, str] = {
     "census_wide": CENSUS_WIDE,
     "zone_area_density": ZONE_AREA_DENSITY,
@@ -539,4 +556,5 @@ ORACLES: dict[str, str] = {
     "park_proximity_features": PARK_PROXIMITY_FEATURES,
     "read_open_space_geojson": READ_OPEN_SPACE_GEOJSON,
     "read_neighbourhood_kml": READ_NEIGHBOURHOOD_KML,
+    "group_mean_by_town_and_class": GROUP_MEAN_BY_TOWN_AND_CLASS,
 }
