@@ -5,7 +5,7 @@ text whose smallest shingle is the same form a compact window: the smallest shin
 place, and how far the passage may reach before a smaller one comes.  The Cartesian tree of
 the hashes gives these windows; only those that can hold 50 words matter, about two per
 50 words.  Two near copies of a passage share most of their smallest shingles, so windows
-are joined on them, and pairs of texts whose windows meet under enough hash functions are
+are joined on them, and texts whose windows meet others under enough hash functions are
 verified: around the shared shingle, the longest stretch with a similarity of 0.8 or more.
 
 Windows with one smallest shingle are linked with the one in the text of the smallest id,
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotwise.llm.words import flatten, grams, mix, slices, words
@@ -204,9 +204,10 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     parts = max(1, -(-(total or 0) // RANGE_BYTES))
     links = docs.mapInArrow(_index(parts), ARRAYS).groupBy("part").applyInPandas(_link, LINKS)
     fields = [c for c in _LINK if not c.startswith("doc")]
-    pairs = materialize(
-        links.groupBy("doc", "doc_y").agg(F.collect_list(F.struct(*fields)).alias("links")).where(F.size("links") >= ENOUGH)
-    )
+    # Different hash functions may lead to different texts that hold the same passage, so all of a text's links count.
+    pairs = links.groupBy("doc", "doc_y").agg(F.collect_list(F.struct(*fields)).alias("links"))
+    met = F.sum(F.size("links")).over(Window.partitionBy("doc"))
+    pairs = materialize(pairs.withColumn("met", met).where(F.col("met") >= ENOUGH).drop("met"))
     return (
         pairs.join(docs.toDF("doc", "text_x"), "doc")
         .join(docs.toDF("doc_y", "text_y"), "doc_y")
