@@ -31,6 +31,7 @@ from plotwise.session import materialize
 LENGTH = 100
 SEED = 50
 MOST = 64  # windows in an entry
+BATCH_BYTES = 1 << 20  # text indexed at once, small enough for the processor cache
 RANGE_BYTES = 32 << 20  # text whose entries one task merges
 
 _BYTE = np.random.default_rng(99).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -86,10 +87,16 @@ def entries(flat: Flat) -> dict[str, np.ndarray]:
     highs = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True))
     rest = mix(whole[lows] + mix(whole[highs] + (highs - lows).astype(np.uint64)))
     # Where the fingerprint stands twice in one entry, the entry may repeat itself.
-    least, left, right = seed[lows], np.full(len(lows), -1), np.zeros(len(lows), np.int64)
+    least = seed[lows]
+    left, right = np.zeros(len(lows), np.int64), np.zeros(len(lows), np.int64)
+    open_left, open_right = np.arange(len(lows)), np.arange(len(lows))
     for i in range(LENGTH - SEED + 1):
-        left = np.where((left < 0) & (short[lows + i] == least), lows + i, left)
-        right = np.where(short[highs + i] == least, highs + i, right)
+        hit = short[lows[open_left] + i] == least[open_left]
+        left[open_left[hit]] = lows[open_left[hit]] + i
+        open_left = open_left[~hit]
+        hit = short[highs[open_right] + LENGTH - SEED - i] == least[open_right]
+        right[open_right[hit]] = highs[open_right[hit]] + LENGTH - SEED - i
+        open_right = open_right[~hit]
     return {
         "split": left != right, "seed": least, "rest": rest, "doc": text[lows], "start": lows - flat.bounds[text[lows]], "n": highs - lows + 1
     }
@@ -113,14 +120,19 @@ class Family:
 
     def merge(self, both: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
         """Sort entries, set later equals aside, and mark those that share only the seed."""
-        order = np.lexsort((both["start"], both["doc"], both["rest"], both["seed"]))
+        order = np.argsort(both["seed"], kind="stable")
+        seed = both["seed"][order]
+        alike = seed[1:] == seed[:-1]
+        tied = np.flatnonzero(np.append(alike, False) | np.append(False, alike))
+        # Few seeds stand twice; only their entries need the full order.
+        rows = order[tied]
+        order[tied] = rows[np.lexsort((both["start"][rows], both["doc"][rows], both["rest"][rows], both["seed"][rows]))]
         both = {c: v[order] for c, v in both.items()}
-        alike = both["seed"][1:] == both["seed"][:-1]
-        later = np.append(False, alike & (both["rest"][1:] == both["rest"][:-1]))
+        later = np.append(False, alike & (both["rest"][1:] == both["rest"][:-1]))[: len(order)]
         self.repeated.append({c: v[later] for c, v in both.items() if c in ("doc", "start", "n")})
         both = {c: v[~later] for c, v in both.items()}
         alike = both["seed"][1:] == both["seed"][:-1]
-        both["split"] = both["split"] | np.append(alike, False) | np.append(False, alike)
+        both["split"] = both["split"] | (np.append(alike, False) | np.append(False, alike))[: len(both["seed"])]
         return both
 
     def finish(self) -> dict[str, np.ndarray]:
@@ -138,9 +150,12 @@ SPANS = "doc_id bigint, start int, n int, seed bigint"
 
 
 def _send(found: dict[str, np.ndarray], key: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """One row per range of keys, with the range's part of a sorted array."""
+    """One row per range of keys, with the range's part of an array.
+
+    Entries travel in the order of the texts, which compresses well; merging sorts them.
+    """
     part = (mix(key) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
+    order = np.lexsort((found["start"], found["doc"], part))
     numbers, starts = np.unique(part[order], return_index=True)
     if not len(numbers):
         return
@@ -159,7 +174,7 @@ def _index(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for a, b in slices(batch.column(1)):
+            for a, b in slices(batch.column(1), BATCH_BYTES):
                 found = entries(flatten(batch.column(1).slice(a, b - a)))
                 found["doc"] = ids[a:b][found["doc"]]
                 family = Family()
@@ -207,7 +222,7 @@ def _windows(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for a, b in slices(batch.column(1)):
+            for a, b in slices(batch.column(1), BATCH_BYTES):
                 flat = flatten(batch.column(1).slice(a, b - a))
                 inner = batch.column(2).slice(a, b - a)
                 row = np.repeat(np.arange(b - a), np.diff(inner.offsets.to_numpy()))
