@@ -148,14 +148,17 @@ SHARED = 2 * SIMILARITY / (1 + SIMILARITY)
 
 
 def _stretch(x: np.ndarray, y: np.ndarray, link: dict) -> tuple[int, int, int, float] | None:
-    """The best stretch around the shared shingle: start in x, shingles, start in y, similarity."""
+    """The longest similar stretch around the shared shingle: start in x, shingles, start in y, similarity."""
     back = min(link["place"] - link["low"], link["place_y"] - link["low_y"])
     ahead = min(link["high"] - link["place"], link["high_y"] - link["place_y"])
     a, b = link["place"] - back, link["place_y"] - back
     own, other = x[a : a + back + ahead], y[b : b + back + ahead]
     gain = np.cumsum(np.concatenate(([0.0], np.isin(own, other) - SHARED)))
-    start = int(np.argmin(gain[: back + 1]))
-    end = back + 1 + int(np.argmax(gain[back + 1 :]))
+    # For each start, the last end whose sum is not below the start's.
+    reach = np.maximum.accumulate(gain[:back:-1])
+    ends = len(gain) - 1 - np.searchsorted(reach, gain[: back + 1] - 1e-9)
+    start = int(np.argmax(np.where(ends > back, ends - np.arange(back + 1), -1)))
+    end = int(ends[start])
     if end - start < LEAST:
         return None
     one, two = set(own[start:end].tolist()), set(other[start:end].tolist())
