@@ -100,7 +100,6 @@ def edges_reaching(parts_edges: Column, y_lo: Column, y_hi: Column, x_lo: Column
     ))
 
 
-PREDICATES = {"within": within, "intersects": intersects}
 FLAT_PREDICATES = {"within": within_flat, "intersects": intersects_flat}
 
 

@@ -85,10 +85,6 @@ def total_bath() -> Column:
     return (F.col("nbr_full_baths") + F.col("nbr_three_qtr_baths") + F.col("nbr_half_baths")).cast("int")
 
 
-def derive_attributes(homes: DataFrame) -> DataFrame:
-    return homes.withColumns({"age": age(), "total_bath": total_bath()})
-
-
 def clean(homes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current rows with zero codes made null, split into (located, quarantine).
 

@@ -65,8 +65,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group: st
     """
     g = group or "_all"
     base = df.select((F.col(group) if group else F.lit(0)).alias(g), F.col(value).cast("double").alias("_v"))
-    base = base.filter(F.col("_v").isNotNull())
-    ranked = rank_in_groups(base, g, [F.col("_v")], "_r", "_n")
+    # Equal values may take any order; an own number for each row spreads them over tasks.
+    base = base.filter(F.col("_v").isNotNull()).withColumn("_tie", F.monotonically_increasing_id())
+    ranked = rank_in_groups(base, g, [F.col("_v"), F.col("_tie")], "_r", "_n")
     sizes = ranked.select(g, "_n").distinct()
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
     wanted = sizes.select(g, "_n", F.explode(probs_col).alias("prob")).withColumn(
@@ -133,7 +134,3 @@ def balanced_folds(df: DataFrame, value: str, key: str, folds: int, name: str =
     """
     ranked = global_rank(df, [F.col(value), F.col(key)], "_pos")
     return ranked.withColumn(name, (((F.col("_pos") - 1) % folds) + 1).cast("int")).drop("_pos")
-
-
-def ceil_count(n: int, p: float) -> int:
-    return int(math.ceil(n * p))

@@ -168,8 +168,12 @@ class OlsFit:
         return rows
 
     def prediction(self, columns: dict[str, Column] | None = None, intercept: Column | None = None) -> Column:
-        """Linear score as a column: intercept + sum of kept slopes times values."""
-        expr = intercept if intercept is not None else F.lit(float(self.intercept))
+        """Linear score as a column: intercept + sum of kept slopes times values.
+
+        Null for a model that had no rows to fit.
+        """
+        own = F.lit(None).cast("double") if math.isnan(self.intercept) else F.lit(float(self.intercept))
+        expr = intercept if intercept is not None else own
         for i in self.kept:
             c = columns[self.names[i]] if columns and self.names[i] in columns else F.col(self.names[i])
             expr = expr + c.cast("double") * F.lit(float(self.beta[i]))
@@ -205,7 +209,7 @@ def solve(m: Moments, names: list[str], groups: int = 0, raw_diag: np.ndarray |
     if kept:
         se[np.array(kept)] = np.sqrt(np.maximum(np.diag(inv) * sigma2, 0.0))
     xbar = m.mean[:p]
-    intercept = float(m.mean[p] - (b @ xbar[np.array(kept)] if kept else 0.0))
+    intercept = float(m.mean[p] - (b @ xbar[np.array(kept)] if kept else 0.0)) if m.n > 0 else float("nan")
     if kept and m.n > 0:
         xk = xbar[np.array(kept)]
         ivar = sigma2 * (1.0 / m.n + xk @ inv @ xk)

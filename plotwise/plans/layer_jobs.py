@@ -12,6 +12,7 @@ from plotwise.operators import overlay as O
 from plotwise.operators import proximity as P
 from plotwise.operators import ranking as R
 from plotwise.plans.features import features
+from plotwise.session import materialize
 from plotwise.plans.workload import Workload
 from plotwise.sources import census, geojson, kml
 
@@ -80,7 +81,9 @@ def join_zones_to_points(spark: SparkSession, folder: str) -> DataFrame:
     w = Workload(spark, folder)
     m = O.match(w.points, w.neighbourhood_index, "intersects", out="_n")
     pairs = m.select("musa_id", F.explode(O.distinct_values("_n", "name")).alias("name"))
-    return w.neighbourhoods.select("name").join(pairs, "name", "left").select("name", "musa_id")
+    pairs = materialize(pairs.select("name", "musa_id"))
+    empty = w.neighbourhoods.select("name").join(pairs.select("name").distinct(), "name", "left_anti")
+    return pairs.unionByName(empty.withColumn("musa_id", F.lit(None).cast("long")))
 
 
 def clip_points(spark: SparkSession, folder: str) -> DataFrame:

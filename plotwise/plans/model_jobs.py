@@ -75,12 +75,39 @@ def group_effect_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def predict_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every current home scored with the attribute model's coefficients."""
+#: Model terms that are computed from other columns: the columns and the value.
+_DERIVED = {
+    "age": (["built_year"], H.age),
+    "total_bath": (["nbr_full_baths", "nbr_three_qtr_baths", "nbr_half_baths"], H.total_bath),
+}
+
+
+def predict_rows(spark: SparkSession, folder: str, coefficients: DataFrame | None = None) -> DataFrame:
+    """Every current home scored with a coefficient table (term, estimate).
+
+    The default is the attribute model's.  Terms without an estimate are ignored; a table
+    with ``tract:<geoid>`` terms gives each home its tract's intercept, and null where
+    there is none.
+    """
     w = Workload(spark, folder)
-    model = attribute_model(spark, folder)
-    h = w.homes(*_RAW).withColumn("age", H.age())
-    return h.select("musa_id", model.prediction().alias("predicted"))
+    table = ols_coefficients(spark, folder) if coefficients is None else coefficients
+    table = table.select("term", "estimate").filter(F.col("estimate").isNotNull())
+    of_tract = F.col("term").startswith("tract:")
+    terms = {r["term"]: r["estimate"] for r in table.filter(~of_tract).collect()}
+    tracts = table.filter(of_tract).select(F.substring_index("term", ":", -1).alias("geoid"), F.col("estimate").alias("_tract"))
+    by_tract = not tracts.isEmpty()
+    names = [t for t in terms if t != "intercept"]
+    raw = [c for t in names for c in (_DERIVED[t][0] if t in _DERIVED else [t])]
+    h = w.homes(*raw, *(["x", "y"] if by_tract else ["to_predict"]))
+    h = h.withColumns({t: _DERIVED[t][1]() for t in names if t in _DERIVED})
+    known = bool(terms) or by_tract
+    score = F.lit(float(terms.get("intercept", 0.0))) if known else F.lit(None).cast("double")
+    if by_tract:
+        h = home_tracts(w, h).join(F.broadcast(tracts), "geoid", "left")
+        score = score + F.col("_tract")
+    for t in names:
+        score = score + F.col(t).cast("double") * F.lit(float(terms[t]))
+    return h.select("musa_id", score.alias("predicted"))
 
 
 def prediction_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,11 +150,10 @@ def screening_model_fit(spark: SparkSession, folder: str) -> DataFrame:
 def trend_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Simple regression of price on each baseline predictor with a 95% band on the slope."""
     f = features(spark, folder).filter((F.col("to_predict") == 0) & F.col("price").isNotNull())
-    long = f.unpivot("musa_id", [F.col(c).cast("double").alias(c) for c in BASELINE_PREDICTORS], "variable", "v")
-    long = long.join(f.select("musa_id", "price"), "musa_id")
-    reg = S.simple_regressions(long, "variable", "v", "price").collect()
-    out = []
-    for r in reg:
+    long = f.unpivot("price", [F.col(c).cast("double").alias(c) for c in BASELINE_PREDICTORS], "variable", "v")
+    reg = {r["variable"]: r for r in S.simple_regressions(long, "variable", "v", "price").collect()}
+    out = [(v, 0, None, None, None, None, None, None) for v in BASELINE_PREDICTORS if v not in reg]
+    for r in reg.values():
         n = r["n"]
         if r["slope"] is None or n < 3:
             out.append((r["variable"], n, None, None, None, None, None, None))
@@ -220,4 +246,6 @@ def price_exploration_run(spark: SparkSession, folder: str) -> DataFrame:
     h = h.join(school.withColumnRenamed("_s1", "school_dist"), "musa_id", "left")
     variables = ["quality_code", "total_finished_sf", "nbr_rooms_nobath", "age", "school_dist"]
     long = h.unpivot(["musa_id", "price"], [F.col(c).cast("double").alias(c) for c in variables], "variable", "v")
-    return S.simple_regressions(long, "variable", "v", "price").select("variable", "n", "slope", "intercept", "r2")
+    lines = S.simple_regressions(long, "variable", "v", "price").select("variable", "n", "slope", "intercept", "r2")
+    names = spark.createDataFrame([(v,) for v in variables], "variable string")
+    return F.broadcast(names).join(lines, "variable", "left").fillna(0, ["n"])

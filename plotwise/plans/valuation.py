@@ -148,6 +148,27 @@ def error_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     return _zone_errors(baseline_holdout(spark, folder).rows, w.neighbourhood_index, w.neighbourhoods, "name", False)
 
 
+def error_by_zone_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout MAE and MAPE of every tract, town and neighbourhood in one long table."""
+    kinds = {
+        "tract": error_by_tract(spark, folder).withColumnRenamed("geoid", "zone"),
+        "town": error_by_municipality(spark, folder).withColumnRenamed("zonedesc", "zone"),
+        "neighbourhood": error_by_neighbourhood(spark, folder).withColumnRenamed("name", "zone"),
+    }
+    parts = [df.select(F.lit(kind).alias("zone_kind"), "zone", "n", "mae", "mape") for kind, df in kinds.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def observed_on_predicted(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model, the least-squares line of observed on predicted price over the holdout homes."""
+    holdouts = {"baseline": baseline_holdout(spark, folder), "fixed_effects": fixed_effects_holdout(spark, folder)}
+    rows = [h.rows.select(F.lit(model).alias("model"), "predicted", "price") for model, h in holdouts.items()]
+    lines = S.simple_regressions(rows[0].unionByName(rows[1]), "model", "predicted", "price")
+    names = spark.createDataFrame([(m,) for m in holdouts], "model string")
+    lines = lines.select("model", "n", "slope", "intercept", "r2")
+    return F.broadcast(names).join(lines, "model", "left").fillna(0, ["n"])
+
+
 #: Median tract income separating high- from low-income context (strictly above is high).
 INCOME_CUT = 40450.0
 
@@ -203,6 +224,25 @@ def kfold_cv(spark: SparkSession, folder: str, folds: int = 100) -> DataFrame:
     return per.unionByName(mean)
 
 
+#: Bins of the distribution of fold errors.
+ERROR_BINS = 30
+
+
+def cv_error_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How the cross-validation folds' mean absolute errors spread over 30 equal bins.
+
+    A value on an inner bound belongs to the lower bin.
+    """
+    maes = [r["mae"] for r in kfold_cv(spark, folder).filter("fold > 0 and mae is not null").collect()]
+    low, high = (min(maes), max(maes)) if maes else (None, None)
+    bounds = [None if low is None else low + (high - low) * i / ERROR_BINS for i in range(ERROR_BINS)] + [high]
+    counts = [0] * ERROR_BINS
+    for mae in maes:
+        counts[next(i for i in range(ERROR_BINS) if mae <= bounds[i + 1])] += 1
+    rows = [(i + 1, bounds[i], bounds[i + 1], counts[i]) for i in range(ERROR_BINS)]
+    return spark.createDataFrame(rows, "bin int, lower double, upper double, folds bigint")
+
+
 def baseline_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficient table of the baseline model on all complete labelled rows.
 
@@ -248,15 +288,24 @@ def score_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
     h = baseline_holdout(spark, folder)
     preds = _score_homes(spark, folder, h.model, features(spark, folder))
     written = sinks.write_csv(preds, output_path(spark, "predictions"))
-    stacked = h.rows.select("musa_id", "predicted", F.lit("holdout").alias("set")).unionByName(
-        written.select("musa_id", F.col("price").alias("predicted"), F.lit("scored").alias("set")))
-    classed = R.quantile_classes(stacked, "predicted", "musa_id", 5, "predicted_class")
-    sinks.write_table(classed, output_path(spark, "scored_and_holdout"))
+    sinks.write_table(_stacked_classes(spark, folder, h, written), output_path(spark, "scored_and_holdout"))
     return written
 
 
-def town_dummies(names: list[str]) -> dict[str, Column]:
-    return {f"town_{i + 1}": F.array_contains("towns", n).cast("int") for i, n in enumerate(names)}
+def _stacked_classes(spark: SparkSession, folder: str, h: Holdout, scores: DataFrame) -> DataFrame:
+    """Holdout and scored homes with five equal-count classes of the prediction."""
+    prices = Workload(spark, folder).homes("price", "to_predict").filter(F.col("to_predict") == 1).select("musa_id", "price")
+    scored = prices.join(scores.select("musa_id", F.col("price").alias("predicted")), "musa_id", "left")
+    columns = ["musa_id", "part", "price", "predicted"]
+    stacked = h.rows.withColumn("part", F.lit("holdout")).select(*columns).unionByName(
+        scored.withColumn("part", F.lit("scored")).select(*columns))
+    return R.quantile_classes(stacked, "predicted", "musa_id", 5, "price_class")
+
+
+def score_stacked_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout and newly scored homes with quintile classes of the predicted price."""
+    h = baseline_holdout(spark, folder)
+    return _stacked_classes(spark, folder, h, _score_homes(spark, folder, h.model, features(spark, folder)))
 
 
 def batch_predictors(w: Workload) -> tuple[list[str], dict[str, Column]]:

@@ -145,7 +145,7 @@ class Workload:
     @property
     def points(self) -> DataFrame:
         """(musa_id, x, y) of the located current homes."""
-        return self.prepared("home_points", lambda: self.located())
+        return self.prepared("home_points", lambda: self.located("x", "y"))
 
     def nearest_pairs(self, name: str, targets, tid: str, k: int) -> DataFrame:
         """(musa_id, tid, rank, dist): the k nearest targets of every located current home.

@@ -63,16 +63,19 @@ def read_feature_collection(spark: SparkSession, path: str,
                             properties: dict[str, tuple[str, T.DataType]] | None = None) -> DataFrame:
     """Read GeoJSON files: either FeatureCollection documents or one Feature per line.
 
-    A FeatureCollection is one document per file (one task per file); files of
-    line-delimited features split across tasks.
+    The layout is decided per file.  A FeatureCollection is one document (one task per
+    file); files of line-delimited features split across tasks.
     """
     properties = properties or OPEN_SPACE_PROPERTIES
-    text = spark.read.text(path, wholetext=True)
-    doc = F.from_json("value", T.StructType([T.StructField("type", T.StringType()),
-                                             T.StructField("features", T.ArrayType(T.StringType()))]))
-    docs = text.select(doc.alias("d"), "value")
-    collections = docs.filter(F.col("d.type") == "FeatureCollection").select(F.explode("d.features").alias("feature"))
-    lines = spark.read.text(path).select(F.trim(F.col("value")).alias("feature"))
     kind = F.from_json("feature", T.StructType([T.StructField("type", T.StringType())]))["type"]
-    single = lines.filter(F.col("feature").startswith("{") & (kind == "Feature"))
-    return parse_features(collections.unionByName(single), "feature", properties)
+    lines = spark.read.text(path).select(
+        F.trim(F.col("value")).alias("feature"), F.col("_metadata.file_path").alias("file")
+    ).withColumn("kind", kind)
+    names_collection = F.col("feature").rlike(r'"type"\s*:\s*"FeatureCollection"') & ~F.col("kind").eqNullSafe("Feature")
+    collections = [r["file"] for r in lines.filter(names_collection).select("file").distinct().collect()]
+    features = lines.filter((F.col("kind") == "Feature") & ~F.col("file").isin(collections)).select("feature")
+    if collections:
+        doc = F.from_json("value", T.StructType([T.StructField("features", T.ArrayType(T.StringType()))]))
+        whole = spark.read.text(collections, wholetext=True)
+        features = features.unionByName(whole.select(F.explode(doc["features"]).alias("feature")))
+    return parse_features(features, "feature", properties)
