@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from plotwise.session import materialize
 
 
+ROWS_PER_PART = 500_000
+
+
+def packed(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder, read back in as few parts as its rows need.
+
+    Small tables then don't leave a file per task in every later shuffle.
+    """
+    df = materialize(df)
+    return df.coalesce(1 + df.count() // ROWS_PER_PART)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id reachable) for every linked id but the smallest of each component.
 
@@ -15,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
     with a null are ignored.  Each round links every node's greater neighbours to its smallest
     one, then its smaller neighbours to their smallest, until only stars are left.
     """
-    edges = materialize(
+    edges = packed(
         links.toDF("a", "b")
         .where("a <> b")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -32,4 +44,4 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = materialize(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+        edges = packed(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct())

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotwise.llm.components import components
+from plotwise.llm.components import components, packed
 from plotwise.llm.words import flatten, grams, mix, shingle_sets, slices, words
 from plotwise.session import materialize
 
@@ -32,7 +32,7 @@ PERCENT = 80
 CLASSES = 1 << 20
 _SLICE = 1 << 14
 #: Turns of comparing with one more set; they only save work, as the full comparison follows.
-TURNS = 12
+TURNS = 5
 #: Ids that may be sent to every task (8 bytes each); more take a shuffle of the texts.
 SENT_IDS = 1_000_000
 PARTS = 32  # hash ranges whose sizes bound how much two sets can share
@@ -122,7 +122,7 @@ def similar(pairs: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (x, y) whose whole texts are similar enough."""
     side = lambda name: groups.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("spread").alias(f"s_{name}"))
     most = F.aggregate(F.zip_with("s_x", "s_y", lambda p, q: F.least(p, q)), F.lit(0), lambda a, b: a + b)
-    near = materialize(
+    near = packed(
         pairs.join(side("x"), "x")
         .join(side("y"), "y")
         .where(_may_reach(F.least("n_x", "n_y"), F.col("n_x"), F.col("n_y")) & _may_reach(most, F.col("n_x"), F.col("n_y")))
@@ -162,27 +162,27 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     found = materialize(prefixes.join(shared, "shingle"))
     first = found.select(F.explode(F.array(F.struct("id", F.col("low").alias("y")), F.struct("id", F.col("high").alias("y")))).alias("p"))
     first = first.select(F.greatest("p.id", "p.y").alias("x"), F.least("p.id", "p.y").alias("y")).where("x > y").distinct()
-    first = materialize(first)
-    links = materialize(similar(first, groups, docs))
+    first = packed(first)
+    links = packed(similar(first, groups, docs))
     label = components(links)
 
     tried = first
     for turn in range(TURNS):
-        rest = materialize(_apart(found, label))
+        rest = packed(_apart(found, label))
         sizes = rest.groupBy("shingle", "component").count().groupBy("shingle")
         sizes = sizes.agg(F.sum("count").alias("n"), F.sum(F.pow("count", F.lit(2))).alias("inner"))
         rows, across = sizes.agg(F.sum("n"), F.sum((F.pow("n", F.lit(2)) - F.col("inner")) / 2)).first()
-        if (across or 0) <= 2 * (rows or 0):
+        if (across or 0) <= 8 * (rows or 0):
             break
         turned = F.xxhash64("id", F.lit(turn))
         pivot = rest.groupBy("shingle").agg(F.min_by("id", turned).alias("y"), F.min_by("component", turned).alias("c"))
         pairs = rest.join(pivot, "shingle").where("component <> c")
         pairs = pairs.select(F.greatest("id", "y").alias("x"), F.least("id", "y").alias("y")).distinct()
-        pairs = materialize(pairs.join(tried, ["x", "y"], "left_anti"))
-        links = materialize(links.unionByName(similar(pairs, groups, docs)))
+        pairs = packed(pairs.join(tried, ["x", "y"], "left_anti"))
+        links = packed(links.unionByName(similar(pairs, groups, docs)))
         tried, label = tried.unionByName(pairs), components(links)
     else:
-        rest = materialize(_apart(found, label))
+        rest = packed(_apart(found, label))
     x, y = rest.alias("x"), rest.alias("y")
     left = lambda t: F.col(f"{t}.n") - F.col(f"{t}.place") - 1
     most = F.least("x.place", "y.place") + 1 + F.least(left("x"), left("y"))
