@@ -39,6 +39,8 @@ RATES = 4
 STEPS = 4
 BULK = 0.75
 MIN_GROUP = 200
+#: Groups that may be sent to every task (under 300 bytes each); more take a shuffle.
+SENT_GROUPS = 50_000
 #: Cut-off as a normal quantile, turned into one of the distance's chi-square law.
 CUT_OFF = 5.0
 #: Least standard deviation of a rate, so that a rate most texts share exactly doesn't reject the rest.
@@ -126,6 +128,12 @@ def _inverse(covariance: np.ndarray) -> np.ndarray:
     return np.linalg.inv(covariance + np.eye(RATES) * LEAST_SPREAD**2)
 
 
+def _sent(groups: DataFrame) -> DataFrame:
+    """One row per group, written out, and marked for sending where its size allows."""
+    groups = materialize(groups)
+    return F.broadcast(groups) if groups.count() <= SENT_GROUPS else groups
+
+
 def _step(key: tuple, classes: pd.DataFrame) -> pd.DataFrame:
     """Mean and covariance of the nearest part of one group, from sums per distance class."""
     classes = classes.sort_values("distance_class")
@@ -163,9 +171,8 @@ def robust_distances(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
     distance = _distance(F.col("x"), F.col("centre"), F.col("inverse"))
     x = [F.col("x")[i] for i in range(RATES)]
     for _ in range(steps):
-        estimate = materialize(estimate)
         sums = (
-            vectors.join(estimate, list(GROUP))
+            vectors.join(_sent(estimate), list(GROUP))
             .withColumn("distance_class", F.floor(8 * F.log2(distance + 1e-6)))
             .groupBy(*GROUP, "distance_class")
             .agg(
@@ -175,8 +182,7 @@ def robust_distances(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
             )
         )
         estimate = sums.groupBy(*GROUP).applyInPandas(_step, ESTIMATE)
-    estimate = materialize(estimate)
-    return vectors.join(estimate, list(GROUP)).withColumn(
+    return vectors.join(_sent(estimate), list(GROUP)).withColumn(
         "distance", distance * chi_square(0, RATES) / F.greatest(F.col("scale"), F.lit(chi_square(0, RATES)))
     )
 
@@ -198,7 +204,7 @@ def quality_rules(docs: DataFrame, cut_off: float = CUT_OFF) -> DataFrame:
     small = (
         counted.where(~failed).groupBy("lang_group", "own").count().where(F.col("count") < MIN_GROUP).drop("count")
     )
-    grouped = counted.join(small.withColumn("few", F.lit(True)), ["lang_group", "own"], "left").select(
+    grouped = counted.join(_sent(small.withColumn("few", F.lit(True))), ["lang_group", "own"], "left").select(
         "doc_id", *COUNTS, "lang_group", F.when(F.col("few"), "").otherwise(F.col("own")).alias("source_group"),
         failed.alias("base_failed"), F.array(*_rates()).alias("x"),
     )
