@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,12 +148,48 @@ _FOUND = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.float64
 SHARED = 2 * SIMILARITY / (1 + SIMILARITY)
 
 
-def _stretch(x: np.ndarray, y: np.ndarray, link: dict) -> tuple[int, int, int, float] | None:
-    """The longest similar stretch around the shared shingle: start in x, shingles, start in y, similarity."""
+def _new(ids: np.ndarray) -> np.ndarray:
+    """Marks rows whose id differs from the row before."""
+    return np.append(True, ids[1:] != ids[:-1])[: len(ids)]
+
+
+def _runs(ids: np.ndarray, texts: pa.Array) -> Iterator[tuple[int, int, pa.Array, np.ndarray]]:
+    """Row ranges with their texts, those of neighbouring rows with one id only once, and each row's text number."""
+    for i, j in slices(pc.if_else(pa.array(_new(ids)), texts, pa.scalar(None, texts.type))):
+        new = _new(ids[i:j])
+        yield i, j, texts.slice(i, j - i).filter(pa.array(new)), np.cumsum(new) - 1
+
+
+def _cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The part of each text from its shingle ``first`` to before ``last``; rows of one id have one text."""
+    for ids, first, last, texts in batches:
+        first, last = (c.to_numpy(zero_copy_only=False) for c in (first, last))
+        parts = []
+        for i, j, own, row in _runs(ids.to_numpy(zero_copy_only=False), texts):
+            flat = flatten(own)
+            w = words(flat)
+            begins = np.searchsorted(w.text, np.arange(len(own)))[row]
+            starts, ends = w.start[begins + first[i:j]], w.end[begins + last[i:j] + NGRAM - 2]
+            parts += [flat.data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        yield pa.array(parts, pa.binary()).cast(pa.string())
+
+
+def _shingles(texts: pa.Array) -> list[np.ndarray]:
+    """Each text's shingles in order."""
+    w = words(flatten(texts), lower=True)
+    key, first = grams(w.key, w.text, NGRAM)
+    return np.split(key, np.searchsorted(w.text[first], np.arange(1, len(texts))))
+
+
+def _stretch(x: np.ndarray, skipped: int, y: np.ndarray, link: dict) -> tuple[int, int, int, float] | None:
+    """The longest similar stretch around the shared shingle: start in x, shingles, start in y, similarity.
+
+    ``x`` lacks the first ``skipped`` shingles of its text.
+    """
     back = min(link["place"] - link["low"], link["place_y"] - link["low_y"])
     ahead = min(link["high"] - link["place"], link["high_y"] - link["place_y"])
     a, b = link["place"] - back, link["place_y"] - back
-    own, other = x[a : a + back + ahead], y[b : b + back + ahead]
+    own, other = x[a - skipped : a - skipped + back + ahead], y[b : b + back + ahead]
     gain = np.cumsum(np.concatenate(([0.0], np.isin(own, other) - SHARED)))
     # For each start, the last end whose sum is not below the start's.
     reach = np.maximum.accumulate(gain[:back:-1])
@@ -169,19 +206,16 @@ def _stretch(x: np.ndarray, y: np.ndarray, link: dict) -> tuple[int, int, int, f
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for i, j in slices(batch.column(3)):
+        for i, j, texts, row in _runs(batch.column(1).to_numpy(zero_copy_only=False), batch.column(5)):
             part = batch.slice(i, j - i)
-            sides = []
-            for column in (3, 4):
-                w = words(flatten(part.column(column)), lower=True)
-                key, first = grams(w.key, w.text, NGRAM)
-                sides.append(np.split(key, np.searchsorted(w.text[first], np.arange(1, j - i))))
-            for x, y, doc, other, links in zip(*sides, *(part.column(c).to_pylist() for c in range(3)), strict=True):
+            ys = _shingles(texts)
+            plain = (part.column(c).to_pylist() for c in range(4))
+            for x, y, doc, other, links, skipped in zip(_shingles(part.column(4)), row, *plain, strict=True):
                 seen: list[tuple[int, int]] = []
                 for link in sorted(links, key=lambda n: (n["place"], n["place_y"])):
                     if any(s <= link["place"] < e for s, e in seen):
                         continue
-                    if best := _stretch(x, y, link):
+                    if best := _stretch(x, skipped, ys[y], link):
                         start, size, start_y, alike = best
                         seen.append((start, start + size))
                         rows.append((doc, start, size + NGRAM - 1, other, start_y, alike))
@@ -208,12 +242,19 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     links = docs.mapInArrow(_index(parts), ARRAYS).groupBy("part").applyInPandas(_link, LINKS)
     fields = [c for c in _LINK if not c.startswith("doc")]
     # Different hash functions may lead to different texts that hold the same passage, so all of a text's links count.
-    pairs = links.groupBy("doc", "doc_y").agg(F.collect_list(F.struct(*fields)).alias("links"))
+    pairs = links.groupBy("doc", "doc_y").agg(
+        F.collect_list(F.struct(*fields)).alias("links"),
+        F.min(F.col("place") - F.least(F.expr("place - low"), F.expr("place_y - low_y"))).alias("first"),
+        F.max(F.col("place") + F.least(F.expr("high - place"), F.expr("high_y - place_y"))).alias("last"),
+    )
     met = F.sum(F.size("links")).over(Window.partitionBy("doc"))
     pairs = materialize(pairs.withColumn("met", met).where(F.col("met") >= ENOUGH).drop("met"))
+    # Only the words that links may need travel on: a long text can have many links.
+    cut = F.arrow_udf(_cut, "string")
     return (
         pairs.join(docs.toDF("doc", "text_x"), "doc")
+        .select("doc", "doc_y", "links", "first", cut("doc", "first", "last", "text_x").alias("text_x"))
         .join(docs.toDF("doc_y", "text_y"), "doc_y")
-        .select("doc", "doc_y", "links", "text_x", "text_y")
+        .select("doc", "doc_y", "links", "first", "text_x", "text_y")
         .mapInArrow(_verify, FOUND)
     )
