@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from plotwise.llm.components import components, packed
 from plotwise.llm.words import flatten, grams, mix, shingle_sets, slices, words
-from plotwise.session import materialize
 
 PERCENT = 80
 CLASSES = 1 << 20
@@ -35,6 +34,7 @@ _SLICE = 1 << 14
 TURNS = 5
 #: Ids that may be sent to every task (8 bytes each); more take a shuffle of the texts.
 SENT_IDS = 1_000_000
+SETS_PER_PART = 30_000  # rows of a few hundred bytes
 PARTS = 32  # hash ranges whose sizes bound how much two sets can share
 
 
@@ -150,16 +150,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     null component.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sets = materialize(docs.mapInArrow(_sets(shingle_counts(docs)), SETS))
+    sets = packed(docs.mapInArrow(_sets(shingle_counts(docs)), SETS), SETS_PER_PART)
     same = ["sign_a", "sign_b", "n"]
-    groups = materialize(
+    groups = packed(
         sets.where("n > 0 and doc_id is not null")
         .groupBy(*same)
-        .agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"), F.first("spread").alias("spread"))
+        .agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"), F.first("spread").alias("spread")),
+        SETS_PER_PART,
     )
     prefixes = groups.select("id", "n", F.posexplode("prefix").alias("place", "shingle"))
     shared = prefixes.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    found = materialize(prefixes.join(shared, "shingle"))
+    found = packed(prefixes.join(shared, "shingle"))
     first = found.select(F.explode(F.array(F.struct("id", F.col("low").alias("y")), F.struct("id", F.col("high").alias("y")))).alias("p"))
     first = first.select(F.greatest("p.id", "p.y").alias("x"), F.least("p.id", "p.y").alias("y")).where("x > y").distinct()
     first = packed(first)

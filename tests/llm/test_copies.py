@@ -46,8 +46,10 @@ def test_groups_of_no_rows(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
-def test_components_of_a_long_chain(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(5, 5), (None, 3), (100, 99)], "a long, b long")
+@pytest.mark.parametrize("rows_per_part", [components.ROWS_PER_PART, 7])
+def test_components_of_a_long_chain(spark, monkeypatch, rows_per_part):
+    monkeypatch.setattr(components, "ROWS_PER_PART", rows_per_part)
+    links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(5, 5), (None, 3), (100, 99)], "a long, b long").repartition(9)
     got = {r["id"]: r["component"] for r in components.components(links).collect()}
     assert got == {i: 1 for i in range(2, 61)} | {100: 99}
 
