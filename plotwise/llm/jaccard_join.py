@@ -6,9 +6,9 @@ prefixes; a join on prefix shingles finds the candidates.  Length, position and
 filters drop most others, and each pair left is verified once on its whole texts.
 
 Equal sets are one set from the start.  A shingle with many sets gives no pairs among all
-of them: its sets are first compared with its smallest and largest id.  Only where these
-links leave a shingle's sets in several components are the rest compared, and then only
-across components, which cannot change the result.
+of them: each set is first compared with one other, the smallest of most of its shingles.
+Only where these links leave a shingle's sets in several components are the rest compared,
+and then only across components, which cannot change the result.
 
 How rare a shingle is comes from counts by hash class over all texts, an array of fixed
 size.  Any order is right; a better one only saves work.
@@ -137,7 +137,7 @@ def similar(pairs: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _apart(found: DataFrame, label: DataFrame) -> DataFrame:
     """Shingles whose sets lie in several components, with these sets and their components."""
-    labelled = found.drop("low", "high").join(label, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = found.drop("low").join(label, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = labelled.groupBy("shingle").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     return labelled.join(apart.select("shingle"), "shingle", "left_semi")
 
@@ -159,11 +159,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         SETS_PER_PART,
     )
     prefixes = groups.select("id", "n", F.posexplode("prefix").alias("place", "shingle"))
-    shared = prefixes.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    found = packed(prefixes.join(shared, "shingle"))
-    first = found.select(F.explode(F.array(F.struct("id", F.col("low").alias("y")), F.struct("id", F.col("high").alias("y")))).alias("p"))
-    first = first.select(F.greatest("p.id", "p.y").alias("x"), F.least("p.id", "p.y").alias("y")).where("x > y").distinct()
-    first = packed(first)
+    shared = prefixes.groupBy("shingle").agg(F.min("id").alias("low"), F.count("*").alias("sets")).where("sets > 1")
+    found = packed(prefixes.join(shared.drop("sets"), "shingle"))
+    # One partner for each set: the one that most of its shingles name.
+    first = packed(found.where("low < id").groupBy(F.col("id").alias("x")).agg(F.mode("low", True).alias("y")))
     links = packed(similar(first, groups, docs))
     label = components(links)
 
@@ -177,7 +176,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             break
         turned = F.xxhash64("id", F.lit(turn))
         pivot = rest.groupBy("shingle").agg(F.min_by("id", turned).alias("y"), F.min_by("component", turned).alias("c"))
-        pairs = rest.join(pivot, "shingle").where("component <> c")
+        pairs = rest.join(pivot, "shingle").where("component <> c").groupBy("id").agg(F.mode("y", True).alias("y"))
         pairs = pairs.select(F.greatest("id", "y").alias("x"), F.least("id", "y").alias("y")).distinct()
         pairs = packed(pairs.join(tried, ["x", "y"], "left_anti"))
         links = packed(links.unionByName(similar(pairs, groups, docs)))
@@ -185,11 +184,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     else:
         rest = packed(_apart(found, label))
     x, y = rest.alias("x"), rest.alias("y")
-    left = lambda t: F.col(f"{t}.n") - F.col(f"{t}.place") - 1
-    most = F.least("x.place", "y.place") + 1 + F.least(left("x"), left("y"))
+    # Similar sets share at least ``least`` shingles, so the first of these has few before it in either set.
+    least = F.ceil(PERCENT * (F.col("x.n") + F.col("y.n")) / (100 + PERCENT))
+    early = lambda t: F.col(f"{t}.place") <= F.col(f"{t}.n") - least
     across = (
         x.join(y, F.expr("x.shingle = y.shingle and x.id > y.id and x.component <> y.component"))
-        .where(_may_reach(most, F.col("x.n"), F.col("y.n")))
+        .where(early("x") & early("y"))
         .select(F.col("x.id").alias("x"), F.col("y.id").alias("y"))
         .distinct()
         .join(tried, ["x", "y"], "left_anti")
