@@ -38,8 +38,6 @@ BASELINE_COLUMNS = ["musa_id", "price", "to_predict", *BASELINE_PREDICTORS]
 _HOME_COLUMNS = ["price", "to_predict", "section_num", "quality_code", "total_finished_sf", "mainfloor_sf", "ac",
                  "heating", "nbr_rooms_nobath", "built_year", "nbr_full_baths", "nbr_three_qtr_baths", "nbr_half_baths"]
 
-_CACHE: dict[tuple[str, str], DataFrame] = {}
-
 
 def _distance_to_layer(w: Workload, core: DataFrame, layer: str, inside: str, name: str) -> DataFrame:
     """Distance to the nearest polygon edge of a layer; 0 for homes in or on one."""
@@ -93,10 +91,8 @@ def features(spark: SparkSession, folder: str) -> DataFrame:
     Beyond the baseline columns it carries x, y, geoid, the town names, the
     tract's other estimates and the raw attributes the other models use.
     """
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _CACHE:
-        _CACHE[key] = materialize(build_features(Workload(spark, folder)))
-    return _CACHE[key]
+    w = Workload(spark, folder)
+    return w.prepared("features", lambda: build_features(w))
 
 
 def baseline_features(spark: SparkSession, folder: str) -> DataFrame:

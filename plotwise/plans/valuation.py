@@ -29,8 +29,6 @@ SPLIT_SEED = 3939
 #: Share of each stratum used for training.
 TRAIN_SHARE = 0.75
 
-_SPLITS: dict[tuple, DataFrame] = {}
-
 
 def labelled_features(spark: SparkSession, folder: str) -> DataFrame:
     f = features(spark, folder)
@@ -40,14 +38,11 @@ def labelled_features(spark: SparkSession, folder: str) -> DataFrame:
 def split(spark: SparkSession, folder: str, strata: tuple[str, ...] = ("heating", "ac", "geoid"),
           rows: DataFrame | None = None, seed: int = SPLIT_SEED) -> DataFrame:
     """Labelled feature rows with ``stratum`` and ``is_train`` (checkpointed, reused)."""
-    key = (spark.sparkContext.applicationId, folder, strata, seed, rows is None)
-    if rows is not None or key not in _SPLITS:
-        base = rows if rows is not None else labelled_features(spark, folder)
-        out = materialize(R.stratified_split(base, list(strata), "musa_id", TRAIN_SHARE, seed))
-        if rows is not None:
-            return out
-        _SPLITS[key] = out
-    return _SPLITS[key]
+    draw = lambda base: R.stratified_split(base, list(strata), "musa_id", TRAIN_SHARE, seed)
+    if rows is not None:
+        return materialize(draw(rows))
+    name = f"split:{','.join(strata)}:{seed}"
+    return Workload(spark, folder).prepared(name, lambda: draw(labelled_features(spark, folder)))
 
 
 def errors(df: DataFrame, predicted: str = "predicted", price: str = "price") -> DataFrame:

@@ -17,34 +17,34 @@ from plotwise.operators import homes as H
 from plotwise.operators import layers as L
 from plotwise.operators import overlay as O
 from plotwise.operators import proximity as P
+from plotwise.plans.store import store
 from plotwise.sources import census, geojson, kml
 from plotwise.session import materialize
 from plotwise.sources.tables import Tables
 
 
-_INDEXES: dict[tuple[str, str, str], O.ZoneIndex] = {}
-_PREPARED: dict[tuple[str, str, str], DataFrame] = {}
-
-
 class Workload:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.tables = Tables(spark, folder)
 
+    @cached_property
+    def store(self) -> dict:
+        return store(self.spark, self.folder)
+
     def prepared(self, name: str, build) -> DataFrame:
-        """A prepared table, checkpointed once per session and folder."""
-        key = (self.spark.sparkContext.applicationId, self.folder, name)
-        if key not in _PREPARED:
-            _PREPARED[key] = materialize(build())
-        return _PREPARED[key]
+        """A prepared table, checkpointed once per session and state of the folder."""
+        if name not in self.store:
+            self.store[name] = materialize(build())
+        return self.store[name]
 
     def index(self, name: str, zones, attrs: list[str]) -> O.ZoneIndex:
-        """The polygon index of one layer, built once per session and folder."""
-        key = (self.spark.sparkContext.applicationId, self.folder, name)
-        if key not in _INDEXES:
-            _INDEXES[key] = O.build_index(zones(), attrs)
-        return _INDEXES[key]
+        """The polygon index of one layer, built once per session and state of the folder."""
+        key = f"index:{name}"
+        if key not in self.store:
+            self.store[key] = O.build_index(zones(), attrs)
+        return self.store[key]
 
     # homes -----------------------------------------------------------------
     def homes(self, *columns: str) -> DataFrame:
