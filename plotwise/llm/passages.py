@@ -8,14 +8,19 @@ the hashes gives these windows; only those that can hold 50 words matter, about
 are joined on them, and texts whose windows meet others under enough hash functions are
 verified: around the shared shingle, the longest stretch with a similarity of 0.8 or more.
 
-Windows with one smallest shingle are linked with the one in the text of the smallest id,
-first within a batch and then across batches, so a passage that many texts share gives one
-link per text and one index place per batch.
+Windows with one smallest shingle are first linked with the one in the text of the smallest
+id, so a passage that many texts share gives one link per text.  That text may hold only part
+of a passage that others share whole.  So each window that no found passage covers is then
+compared with all others of its smallest shingle in texts with smaller ids, until one matches.
+For this the shingles of these windows travel, and only pairs that share enough of them are
+tried.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,6 +39,7 @@ SIMILARITY = 0.8
 HASHES = 4
 ENOUGH = 2
 RANGE_BYTES = 32 << 20
+CONTENT_PARTS = 16  # per range, as windows with their shingles take more room
 
 WINDOW = ("value", "doc", "place", "low", "high")
 
@@ -79,36 +85,22 @@ def compact_windows(key: np.ndarray, text: np.ndarray, salt: int) -> dict[str, n
     return {"value": own, "doc": where, "place": place, "low": low, "high": high}
 
 
-def _first_of_each(found: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
-    """The window of the smallest id for each value, and every other one beside it."""
-    order = np.lexsort((found["place"], found["doc"], found["value"]))
-    found = {c: v[order] for c, v in found.items()}
-    new = np.append(True, found["value"][1:] != found["value"][:-1])[: len(order)]
-    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-    other = found["doc"] != found["doc"][first]
-    links = {c: found[c][other] for c in WINDOW[1:]} | {f"{c}_y": found[c][first[other]] for c in WINDOW[1:]}
-    return {c: v[new] for c, v in found.items()}, links
-
-
+ARRAYS = "part int, " + ", ".join(f"{c} array<{'bigint' if c in ('value', 'doc') else 'int'}>" for c in WINDOW)
 _LINK = [*WINDOW[1:], *[f"{c}_y" for c in WINDOW[1:]]]
-_COLUMNS = ["value", *_LINK]
-ARRAYS = "part int, " + ", ".join(f"{c} array<{'bigint' if c in ('value', 'doc', 'doc_y') else 'int'}>" for c in _COLUMNS)
-LINKS = ", ".join(f"{c} {'bigint' if c.startswith('doc') else 'int'}" for c in _LINK)
+SHARED_WINDOWS = "value bigint, earlier int, " + ", ".join(f"{c} {'bigint' if c.startswith('doc') else 'int'}" for c in _LINK)
 
 
 def _rows(found: dict[str, np.ndarray], part: np.ndarray) -> pa.RecordBatch:
-    """One row per part; columns that ``found`` lacks are empty."""
+    """One row per part."""
     order = np.argsort(part, kind="stable")
     numbers, starts = np.unique(part[order], return_index=True)
     offsets = pa.array(np.append(starts, len(part)), pa.int32())
-    nothing = pa.array(np.zeros(len(numbers) + 1), pa.int32())
     columns = [pa.array(numbers, pa.int32())]
-    for c in _COLUMNS:
-        kind = pa.int64() if c in ("value", "doc", "doc_y") else pa.int32()
-        values = found[c][order] if c in found else np.zeros(0, np.int64)
+    for c in WINDOW:
+        values = found[c][order]
         values = values.view(np.int64) if values.dtype == np.uint64 else values
-        columns.append(pa.ListArray.from_arrays(offsets if c in found else nothing, pa.array(values, kind)))
-    return pa.RecordBatch.from_arrays(columns, ["part", *_COLUMNS])
+        columns.append(pa.ListArray.from_arrays(offsets, pa.array(values, pa.int64() if c in ("value", "doc") else pa.int32())))
+    return pa.RecordBatch.from_arrays(columns, ["part", *WINDOW])
 
 
 def _index(parts: int):
@@ -125,21 +117,27 @@ def _index(parts: int):
                 for c in ("place", "low", "high"):
                     found[c] = found[c] - begins[found["doc"]]
                 found["doc"] = ids[a:b][found["doc"]]
-                kept, links = _first_of_each(found)
-                if len(kept["doc"]):
-                    yield _rows(kept, (kept["value"] % np.uint64(parts)).astype(np.int64))
-                if len(links["doc"]):
-                    yield _rows(links, -1 - links["doc"] % parts)
+                if len(found["doc"]):
+                    yield _rows(found, (found["value"] % np.uint64(parts)).astype(np.int64))
 
     return run
 
 
-def _link(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links of one range of values; those made within batches pass through."""
-    join = lambda c: np.concatenate([np.asarray(x) for x in rows[c]])
-    if rows["part"].iloc[0] < 0:
-        return pd.DataFrame({c: join(c) for c in _LINK})
-    return pd.DataFrame(_first_of_each({c: join(c) for c in WINDOW})[1])
+def _shared(rows: pd.DataFrame) -> pd.DataFrame:
+    """Windows whose value several texts have, each beside the first of its value.
+
+    ``earlier`` counts the windows of the value in texts with smaller ids.
+    """
+    found = {c: np.concatenate([np.asarray(x) for x in rows[c]]) for c in WINDOW}
+    order = np.lexsort((found["place"], found["doc"], found["value"]))
+    found = {c: v[order] for c, v in found.items()}
+    at = np.arange(len(order))
+    new = _new(found["value"])
+    first = np.maximum.accumulate(np.where(new, at, 0))
+    earlier = np.maximum.accumulate(np.where(new | _new(found["doc"]), at, 0)) - first
+    several = np.maximum.reduceat(earlier, np.flatnonzero(new))[np.cumsum(new) - 1] > 0
+    beside = {f"{c}_y": found[c][first] for c in WINDOW[1:]}
+    return pd.DataFrame({"value": found["value"], "earlier": earlier} | {c: found[c] for c in WINDOW[1:]} | beside)[several]
 
 
 FOUND = "doc_id bigint, first_word int, n_words int, other_id bigint, other_first_word int, similarity double"
@@ -224,6 +222,93 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _FOUND, strict=True)], names)
 
 
+_OWN = ("value", "doc", "place", "low", "high", "open")
+CONTENTS = "part int, value bigint, doc bigint, place int, low int, high int, open boolean, shingles binary"
+#: Shingles of a window that the other must have, if they hold a similar stretch.
+LEAST_COMMON = math.ceil(SHARED * LEAST - 1e-6)
+
+
+def _contents(parts: int):
+    """Each window with its shingles, as fingerprints of four bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column(1)):
+                lists = batch.column(0).slice(a, b - a)
+                windows = lists.flatten()
+                own = {c: windows.field(c) for c in _OWN}
+                text = np.repeat(np.arange(b - a), pc.list_value_length(lists).to_numpy()).tolist()
+                keys = [key.astype(np.uint32) for key in _shingles(batch.column(1).slice(a, b - a))]
+                spans = zip(text, own["low"].to_pylist(), own["high"].to_pylist(), strict=True)
+                part = own["value"].to_numpy().view(np.uint64) % np.uint64(parts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part, pa.int32()), *own.values(), pa.array([keys[t][i:j].tobytes() for t, i, j in spans], pa.binary())],
+                    ["part", *_OWN, "shingles"],
+                )
+
+    return run
+
+
+def _matches(group: pd.DataFrame) -> Iterator[tuple]:
+    """For each open window of one value, the first similar stretch in a text with a smaller id."""
+    doc, low = group["doc"].to_numpy(), group["low"].tolist()
+    ahead, size = (group["place"] - group["low"]).tolist(), (group["high"] - group["low"]).to_numpy()
+    texts = group["shingles"].tolist()
+    keys = [np.frombuffer(t, np.uint32) for t in texts]
+    _, at, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    having = np.repeat(np.arange(len(doc)), size)[np.argsort(at, kind="stable")]
+    pointer, begins = np.append(0, np.cumsum(count)), np.append(0, np.cumsum(size))
+    holders = lambda shingles: np.concatenate([having[pointer[k] : pointer[k + 1]] for k in shingles])
+    for x in np.flatnonzero(group["open"]).tolist():
+        before = int(np.searchsorted(doc, doc[x]))
+        own = at[begins[x] : begins[x + 1]]
+        own = own[np.argsort(count[own], kind="stable")]
+        # A similar window has one of the rarest shingles, as it lacks too few for all of them.
+        rare = len(own) - LEAST_COMMON + 1
+        if holders(own[:rare]).min() >= before:
+            continue
+        common = np.bincount(holders(own), minlength=before)[:before]
+        tried = set()
+        for y in np.flatnonzero(common >= LEAST_COMMON).tolist():
+            if (ahead[y], texts[y]) in tried:
+                continue
+            tried.add((ahead[y], texts[y]))
+            link = {"place": ahead[x], "low": 0, "high": size[x], "place_y": ahead[y], "low_y": 0, "high_y": size[y]}
+            if best := _stretch(keys[x], 0, keys[y], link):
+                start, n, start_y, alike = best
+                yield doc[x], low[x] + start, n + NGRAM - 1, doc[y], low[y] + start_y, alike
+                break
+
+
+def _compare(windows: pd.DataFrame) -> pd.DataFrame:
+    windows = windows.sort_values(["value", "doc", "place"])
+    groups = np.append(np.flatnonzero(_new(windows["value"].to_numpy())), len(windows))
+    rows = [row for a, b in pairwise(groups) for row in _matches(windows.iloc[a:b])]
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in FOUND.split(", ")])
+
+
+def _untried(shared: DataFrame, found: DataFrame, docs: DataFrame, parts: int) -> DataFrame:
+    """Passages of windows that ``found`` doesn't cover, in other texts than the first of their value."""
+    spans = found.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_list(F.struct("first_word", "n_words")).alias("spans"))
+    covers = lambda s: (s["first_word"] <= F.col("place")) & (F.col("place") <= s["first_word"] + s["n_words"] - NGRAM)
+    covered = F.coalesce(F.exists("spans", covers), F.lit(False))
+    windows = shared.join(spans, "doc", "left").select(*WINDOW, ((F.col("earlier") > 1) & ~covered).alias("open"))
+    windows = materialize(windows)
+    last = windows.where("open").groupBy("value").agg(F.max("doc").alias("last"))
+    rest = windows.join(last, "value").where("doc <= last").groupBy("doc").agg(F.collect_list(F.struct(*_OWN)).alias("windows"))
+    again = (
+        rest.join(docs.toDF("doc", "text"), "doc")
+        .select("windows", "text")
+        .mapInArrow(_contents(parts), CONTENTS)
+        .groupBy("part")
+        .applyInPandas(_compare, FOUND)
+    )
+    # Windows of one passage find it several times; stretches inside another of the same two texts say nothing new.
+    order = Window.partitionBy("doc_id", "other_id").orderBy("first_word", F.desc("n_words"), "other_first_word")
+    reach = F.max(F.col("first_word") + F.col("n_words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return again.withColumn("reach", reach).where("reach is null or first_word + n_words > reach").drop("reach")
+
+
 def shared_passages(docs: DataFrame) -> DataFrame:
     """Passages of 50 words or more that nearly repeat one of a text with a smaller id.
 
@@ -239,7 +324,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     if (most or 0) > 1:
         docs = docs.groupBy("doc_id").agg(F.max("text").alias("text"))
     parts = max(1, -(-(total or 0) // RANGE_BYTES))
-    links = docs.mapInArrow(_index(parts), ARRAYS).groupBy("part").applyInPandas(_link, LINKS)
+    shared = materialize(docs.mapInArrow(_index(parts), ARRAYS).groupBy("part").applyInPandas(_shared, SHARED_WINDOWS))
+    links = shared.where("earlier > 0").select(*_LINK)
     fields = [c for c in _LINK if not c.startswith("doc")]
     # Different hash functions may lead to different texts that hold the same passage, so all of a text's links count.
     pairs = links.groupBy("doc", "doc_y").agg(
@@ -251,10 +337,11 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     pairs = materialize(pairs.withColumn("met", met).where(F.col("met") >= ENOUGH).drop("met"))
     # Only the words that links may need travel on: a long text can have many links.
     cut = F.arrow_udf(_cut, "string")
-    return (
+    found = materialize(
         pairs.join(docs.toDF("doc", "text_x"), "doc")
         .select("doc", "doc_y", "links", "first", cut("doc", "first", "last", "text_x").alias("text_x"))
         .join(docs.toDF("doc_y", "text_y"), "doc_y")
         .select("doc", "doc_y", "links", "first", "text_x", "text_y")
         .mapInArrow(_verify, FOUND)
     )
+    return found.unionByName(_untried(shared, found, docs, parts * CONTENT_PARTS))

@@ -86,3 +86,18 @@ def test_shared_passage_is_found_in_place(spark):
     assert {(r["doc_id"], r["other_id"]) for r in found} == {(2, 1)}
     assert all(r["similarity"] >= 0.8 and r["other_first_word"] == r["first_word"] + 30 for r in found)
     assert any(r["n_words"] >= 75 for r in found)
+
+
+def test_passage_that_an_earlier_text_quotes_in_part(spark):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("klmnopqr", k=6))
+    filler = lambda: [word() for _ in range(60)]
+    rows, want = [], set()
+    for i in range(0, 120, 3):
+        passage = [word() for _ in range(50)]
+        rows += [(i, " ".join(filler() + passage[:40] + filler()))]
+        rows += [(i + k, " ".join(filler() + passage + filler())) for k in (1, 2)]
+        want.add((i + 2, i + 1))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} == want
+    assert all(r["first_word"] <= 65 and r["first_word"] + r["n_words"] >= 105 for r in found)
