@@ -93,16 +93,20 @@ def write_archives(pages: DataFrame, path: str, compression: str = "gzip") -> No
 
 
 def candidates(spark: SparkSession, path: str) -> DataFrame:
-    """Every stretch from one version line to the next: file, start, size and content.
+    """Every stretch from one version line to the next: file, split, place, size, span and content.
 
-    Starts count the bytes before, summed over the stretches of a file in order.  The
-    window holds only sizes, and files are bounded by how they were written.
+    Split and place order the stretches of a file; span is the distance to the next record.
+    A place depends on how files are dealt to tasks, which changes with the cores at hand, so
+    the stretches are written once with their places and all later steps read that table.
     """
     raw = spark.read.option("lineSep", VERSION).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"), F.col("value").cast("binary").alias("content"),
     )
-    return raw
+    stretches = output_path(spark, "stretches")
+    sizes = {"size": F.octet_length("content"), "span": _successor_size()}
+    raw.withColumns(sizes).write.option("compression", "zstd").parquet(stretches)
+    return spark.read.parquet(stretches)
 
 
 def _field(header: Column, name: str) -> Column:
@@ -179,11 +183,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     order = Window.partitionBy("file").orderBy("split", "place")
     parts = candidates(spark, path)
-    # The first stretch of a file is what stands before its first version line: nothing.
-    sizes = parts.select("file", "split", "place", F.octet_length("content").alias("size"), _successor_size().alias("span"))
+    # Starts count the bytes before; the first stretch of a file is what stands before its first version line: nothing.
     step = F.col("size") + len(VERSION)
     placed = materialize(
-        sizes.withColumn("end", F.sum(step).over(order)).select(
+        parts.drop("content").withColumn("end", F.sum(step).over(order)).select(
             "file", "split", "place", (F.col("end") - step - len(VERSION)).alias("start"), "span"
         )
     )
@@ -198,7 +201,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
     split_up = owner.where("inner").select("file", "record").distinct()
     whole = owner.join(split_up.withColumn("broken", F.lit(True)), ["file", "record"], "left")
-    rows = parts.join(whole, ["file", "split", "place"])
+    rows = parts.select("file", "split", "place", "content").join(whole, ["file", "split", "place"])
     single = rows.where("broken is null").select("file", F.col("record").alias("start"), "content")
     joined = (
         rows.where("broken")

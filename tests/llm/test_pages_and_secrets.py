@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from plotwise.llm import decontaminate, secret_scan, warc
+from plotwise.session import output_path
 
 INNER = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
 
@@ -23,6 +24,21 @@ def test_archived_pages_come_back(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_records_stay_whole_when_files_are_dealt_anew(spark):
+    rows = [(i, "http://u", f"page {i} " * (i % 7 + 1)) for i in range(600)]
+    path = output_path(spark, "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(12), path)
+    setting = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(setting, 12)
+        records = warc.page_index(warc.read_archives(spark, path))
+        spark.conf.set(setting, 2)
+        got = records.select("page_id", "payload_bytes").collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sorted(map(tuple, got)) == [(i, len(html)) for i, _, html in rows]
+
+
 def test_chains_across_stretches(spark):
     links = [(0, 10), (3, 7), (7, 10), (10, 25), (12, 25), (25, 31), (31, 60), (40, 50), (50, 60), (60, 99)]
     table = spark.createDataFrame([("f", a, b) for a, b in links], "file string, start long, next long")
