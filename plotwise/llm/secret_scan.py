@@ -5,7 +5,9 @@ Beyond them, every run of 20 or more key characters is cut into overlapping piec
 and a window slides over each piece.  The window's Shannon entropy is kept up to date
 from the counts of the character that leaves and the one that enters.  A run is
 reported when some window is more random than its character class allows and no
-allow-list pattern explains it.  Everything is column expressions.
+allow-list pattern explains it.  A word such as "example" explains only the part between
+separators that it stands in; what lies before and after is judged like a run of its own.
+Everything is column expressions.
 
 Null and empty texts have no secrets.  Spans count code points, end exclusive.
 """
@@ -30,8 +32,9 @@ ALLOWED = (
     r"^[A-Z]+(?:[-_/+=][A-Z]*)*$",
     r"^[0-9_/+=-]+$",
     r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|placeholder|x{6}|your[-_]",
 )
+#: Parts of a run, between separators, that a word marks as made up.
+MADE_UP = r"(?i)(?:^|[-_/+=]|(?<=[-_/+=]))[a-z0-9]*?(?:example|placeholder|x{6}|your(?=[-_]))[a-z0-9]*[-_/+=]?"
 
 
 def found(text: Column, pattern: str) -> Column:
@@ -95,6 +98,11 @@ def peak_entropy(piece: Column, window: int = WINDOW) -> Column:
 
 
 def is_random(run: Column) -> Column:
+    """Whether a run, or what made-up parts leave of it, is too random."""
+    return F.exists(F.split(run, MADE_UP, -1), _is_random)
+
+
+def _is_random(run: Column) -> Column:
     """Whether some window of a run is too random for its class and no allow-list pattern fits."""
     limit = (
         F.when(run.rlike("^[0-9a-fA-F]+$"), LIMITS["hex"])

@@ -79,3 +79,12 @@ def test_secrets_match_plain_patterns_and_are_masked(spark):
     masked = [r["text"] for r in secret_scan.redact(docs.select("text")).collect()]
     assert masked[:3] == [None, "", "é [secret]' and Token:abc"]
     assert masked[6] == "key [secret]. end" and masked[7] == texts[7]
+
+
+def test_a_made_up_part_hides_only_itself(spark):
+    key = "q8Zr2LxV0pTn7KdWs3YbGh5Mf"
+    shown = [f"docs/example/{key}", f"{key}/placeholder", f"your-{key}", f"your_example={key}", f"a/xxxxxx_{key}-example", key]
+    hidden = [f"EXAMPLE{key}", f"docs/{key}example/page", "your-api-key-goes-in-here", "example/placeholder/your_own_words", "x" * 5000]
+    docs = spark.createDataFrame([(t,) for t in shown + hidden], "text string")
+    found = {r["text"] for r in secret_scan.scan(docs).collect() if r["secrets"]}
+    assert found == set(shown)
