@@ -97,7 +97,7 @@ def _sets(counts: np.ndarray):
                         ),
                     ],
                     ["doc_id", "n", "sign_a", "sign_b", "prefix", "spread"],
-                )
+                )
 
     return run
 

@@ -18,6 +18,7 @@ from plotwise.llm import (
     secret_scan,
     token_counts,
     warc,
+    whitening,
 )
 
 TOKEN_LIMIT = 1024
@@ -100,4 +101,21 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
         secret_scan.listed(F.col("secrets")).alias("spans"),
-    )
+    )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened components of every embedding, one row each, with the fit's figures."""
+    vectors = _table(spark, folder, "embeddings")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    share = F.lit(model.values / model.total if model.total else model.values)
+    rows = whitening.whitened(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(share, F.col("at")).alias("explained"), F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+WHITENED = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"

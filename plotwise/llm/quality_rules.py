@@ -207,7 +207,7 @@ def quality_rules(docs: DataFrame, cut_off: float = CUT_OFF) -> DataFrame:
     grouped = counted.join(_sent(small.withColumn("few", F.lit(True))), ["lang_group", "own"], "left").select(
         "doc_id", *COUNTS, "lang_group", F.when(F.col("few"), "").otherwise(F.col("own")).alias("source_group"),
         failed.alias("base_failed"), F.array(*_rates()).alias("x"),
-    )
+    )
     good = robust_distances(grouped.where(~F.col("base_failed")))
     bad = grouped.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     columns = ["doc_id", *COUNTS[:5], "base_failed", "distance"]

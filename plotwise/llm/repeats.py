@@ -99,7 +99,7 @@ def entries(flat: Flat) -> dict[str, np.ndarray]:
         open_right = open_right[~hit]
     return {
         "split": left != right, "seed": least, "rest": rest, "doc": text[lows], "start": lows - flat.bounds[text[lows]], "n": highs - lows + 1
-    }
+    }
 
 
 class Family:
@@ -234,7 +234,7 @@ def _windows(parts: int):
                 found = {
                     "seed": key, "rest": np.zeros(len(key), np.int64), "doc": ids[a:b][row[each]], "start": place,
                     "n": np.ones(len(key), np.int8), "split": np.zeros(len(key), bool),
-                }
+                }
                 # Windows go by their entry's seed, so that neighbours meet in one task.
                 yield from _send(found, seed[each].view(np.uint64), parts)
 

@@ -44,7 +44,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     base = pages.select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"), payload.alias("payload"),
         size.alias("size"), F.sha2(payload.cast("binary"), 256).alias("digest"),
-    )
+    )
     # Only digests that several pages share are joined back: one row each.
     shared = (
         base.where(F.col("size") >= LEAST_SHARED)
@@ -102,7 +102,7 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.option("lineSep", VERSION).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"), F.col("value").cast("binary").alias("content"),
-    )
+    )
     stretches = output_path(spark, "stretches")
     sizes = {"size": F.octet_length("content"), "span": _successor_size()}
     raw.withColumns(sizes).write.option("compression", "zstd").parquet(stretches)

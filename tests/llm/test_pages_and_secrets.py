@@ -62,7 +62,7 @@ KNOWN = [
     (0, re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), lambda m: len(m[2]) >= 6),
     (1, re.compile("AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 20),
     (2, re.compile("[0-9a-f]+"), lambda m: len(m[0]) >= 24),
-]
+]
 
 
 def test_secrets_match_plain_patterns_and_are_masked(spark):
@@ -70,7 +70,7 @@ def test_secrets_match_plain_patterns_and_are_masked(spark):
     texts = [
         None, "", "é password = 'hunter22' and Token:abc", "secret=token:abcdefg", "AKIA" + "Q7" * 8 + " AKIA12",
         "deadbeef" * 3 + " x " + "0f" * 11, f"key {random_key}. end", "an-ordinary-hyphenated-compound-word", "A" * 5000,
-    ]
+    ]
     docs = spark.createDataFrame([(t, "clash") for t in texts], "text string, secrets string")
     for row in secret_scan.scan(docs).collect():
         want = sorted((m.start(), k, m.end()) for k, p, ok in KNOWN for m in p.finditer(row["text"] or "") if ok(m))
