@@ -17,11 +17,14 @@ from plotwise.llm import (
     repeats,
     secret_scan,
     token_counts,
+    token_files,
     warc,
     whitening,
 )
+from plotwise.session import output_path
 
 TOKEN_LIMIT = 1024
+END_ID = 2  # closes each document in token files
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -104,6 +107,13 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def write_token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Writes the corpus as compressed token ids and lists the documents read back from the files."""
+    path = output_path(spark, "token-ids")
+    token_files.write_ids(_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json", tokenizers), END_ID)
+    return token_files.read_ids(spark, path).withColumnsRenamed({"key": "doc_id", "n_ids": "n_tokens"})
+
+
 def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Whitened components of every embedding, one row each, with the fit's figures."""
     vectors = _table(spark, folder, "embeddings")
