@@ -1,13 +1,10 @@
 """Per-home feature table: home attributes, tract census values, town
 membership and proximity to amenities and hazard layers.
 
-The located current homes are prepared once (attributes, point-in-polygon
-lookups against the broadcast tract, town and special-area indexes, with no
-shuffle of the homes) and checkpointed.  Each proximity family is then its own
-grid job keyed by ``musa_id``; the results are joined back on that key, so the
-homes table is shuffled once per family and never compared against every
-amenity.  The finished table is checkpointed and reused by every job of the
-session that asks for the same folder.
+Every feature is found on the home's own row: tract, town and hazard-layer lookups
+and the lists of near amenities are broadcast by grid cell, so homes are shuffled
+once, to choose their current records.  The finished table is checkpointed and
+reused by every job of the session that asks for the same folder.
 """
 
 from __future__ import annotations
@@ -18,9 +15,7 @@ from pyspark.sql import functions as F
 from plotwise.operators import homes as H
 from plotwise.operators import layers as L
 from plotwise.operators import overlay as O
-from plotwise.operators import proximity as P
 from plotwise.plans.workload import Workload
-from plotwise.session import materialize
 
 #: Towns with a membership dummy in the baseline model, as d1..d6.
 BASELINE_TOWNS = ["Harlow Springs", "Cedar Bluff", "Marrow Creek", "Eastvale", "Fenwick", "Larch Hollow"]
@@ -39,48 +34,31 @@ _HOME_COLUMNS = ["price", "to_predict", "section_num", "quality_code", "total_fi
                  "heating", "nbr_rooms_nobath", "built_year", "nbr_full_baths", "nbr_three_qtr_baths", "nbr_half_baths"]
 
 
-def _distance_to_layer(w: Workload, core: DataFrame, layer: str, inside: str, name: str) -> DataFrame:
-    """Distance to the nearest polygon edge of a layer; 0 for homes in or on one."""
-    zones = w.special_layer(layer)
-    outside = core.filter(~F.col(inside)).select("musa_id", "x", "y")
-    d = P.nearest_edge_distance(outside, L.segments(zones, "area_id"), "musa_id", name)
-    zero = core.filter(F.col(inside)).select("musa_id", F.lit(0.0).alias(name))
-    return d.unionByName(zero)
-
-
 def home_core(w: Workload) -> DataFrame:
-    """Located current homes with attributes, tract, town and hazard-layer lookups."""
+    """Located current homes with attributes, tract and town lookups."""
     homes = w.located(*_HOME_COLUMNS).withColumns({"age": H.age(), "total_bath": H.total_bath()})
     m = O.match(homes, w.tract_index, "within", out="_tracts")
     m = O.match(m, w.town_index, "within", out="_towns")
-    m = O.match(m, w.special_index("floodplain"), "intersects", out="_flood")
-    m = O.match(m, w.special_index("landmark"), "intersects", out="_land")
     towns = O.distinct_values("_towns", "zonedesc")
     cols = {
         "geoid": O.smallest_match("_tracts")["geoid"],
         "towns": towns,
-        "in_flood": F.size("_flood") > 0,
-        "in_landmark": F.size("_land") > 0,
     }
-    m = m.withColumns(cols).drop("_tracts", "_towns", "_flood", "_land")
+    m = m.withColumns(cols).drop("_tracts", "_towns")
     tract = w.tract_attributes.select("geoid", "tot_pop", "med_inc", "pvty_pop", "white_pop", "pop_den")
     return m.join(F.broadcast(tract), "geoid", "left")
 
 
 def build_features(w: Workload) -> DataFrame:
-    core = materialize(home_core(w))
-    pts = core.select("musa_id", "x", "y")
-    head = w.knn_means("trailheads", lambda: w.trailheads.select("amenity_id", "x", "y"), "amenity_id", [5], "head_nn")
+    rows = home_core(w)
+    rows = w.with_nearest_means(rows, "trailheads", lambda: w.trailheads.select("amenity_id", "x", "y"), [5], "head_nn")
     # three nearest parks, shared with the park proximity features
-    park = w.knn_means("parks", lambda: w.parks.select("objectid", "x", "y"), "objectid", [1], "park_nn", k=3)
-    priv = w.knn_means("private_schools", lambda: L.private_schools(w.schools).select("amenity_id", "x", "y"),
-                       "amenity_id", [1], "_p")
-    pg = P.count_within_radius(pts, w.playgrounds.select("x", "y"), 500.0, "musa_id", "pgcount500m")
-    flood = _distance_to_layer(w, core, "floodplain", "in_flood", "flood_dist")
-    land = _distance_to_layer(w, core, "landmark", "in_landmark", "landmark_dist")
-    out = (core.join(head, "musa_id", "left").join(park, "musa_id", "left")
-           .join(priv.withColumnRenamed("_p1", "privat_dist"), "musa_id", "left")
-           .join(pg, "musa_id", "left").join(flood, "musa_id", "left").join(land, "musa_id", "left"))
+    rows = w.with_nearest_means(rows, "parks", lambda: w.parks.select("objectid", "x", "y"), [1], "park_nn", k=3)
+    private = lambda: L.private_schools(w.schools).select("amenity_id", "x", "y")
+    rows = w.with_nearest_means(rows, "private_schools", private, [1], "_p").withColumnRenamed("_p1", "privat_dist")
+    rows = w.with_count(rows, "playgrounds", lambda: w.playgrounds.select("x", "y"), 500.0, "pgcount500m")
+    rows = w.with_layer_distance(rows, "floodplain", "flood_dist")
+    out = w.with_layer_distance(rows, "landmark", "landmark_dist")
     dummies = {f"d{i + 1}": F.array_contains("towns", name).cast("int") for i, name in enumerate(BASELINE_TOWNS)}
     return out.withColumns(dummies)
 

@@ -11,7 +11,6 @@ from plotwise.operators import layers as L
 from plotwise.operators import overlay as O
 from plotwise.operators import proximity as P
 from plotwise.operators import ranking as R
-from plotwise.plans.features import features
 from plotwise.session import materialize
 from plotwise.plans.workload import Workload
 from plotwise.sources import census, geojson, kml
@@ -141,20 +140,29 @@ def join_within_radius(spark: SparkSession, folder: str, radius: float = 500.0)
 def count_within_radius(spark: SparkSession, folder: str, radius: float = 500.0) -> DataFrame:
     """Playgrounds (with a property id) within 500 m of each home; 0 when none."""
     w = Workload(spark, folder)
-    return P.count_within_radius(w.points, w.playgrounds.select("x", "y"), radius, "musa_id", "pgcount500m")
+    counted = w.with_count(w.points, "playgrounds", lambda: w.playgrounds.select("x", "y"), radius, "pgcount500m")
+    return counted.drop("x", "y")
+
+
+def park_trailhead_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Parks within 500 m and trailheads within 1,000 m of each home; 0 when none."""
+    w = Workload(spark, folder)
+    parks = w.with_count(w.points, "parks", lambda: w.parks.select("x", "y"), 500.0, "pkcount500m")
+    return w.with_count(parks, "trailheads", lambda: w.trailheads.select("x", "y"), 1000.0, "trailhead1000m").drop("x", "y")
 
 
 def knn_mean_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distance from each home to its 1..5 nearest trailheads."""
     w = Workload(spark, folder)
-    return w.knn_means("trailheads", lambda: w.trailheads.select("amenity_id", "x", "y"), "amenity_id",
-                       [1, 2, 3, 4, 5], "head_nn")
+    trailheads = lambda: w.trailheads.select("amenity_id", "x", "y")
+    return w.with_nearest_means(w.points, "trailheads", trailheads, [1, 2, 3, 4, 5], "head_nn").drop("x", "y")
 
 
 def park_proximity_features(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distance from each home to its 1..3 nearest park centroids."""
     w = Workload(spark, folder)
-    return w.knn_means("parks", lambda: w.parks.select("objectid", "x", "y"), "objectid", [1, 2, 3], "park_nn")
+    parks = lambda: w.parks.select("objectid", "x", "y")
+    return w.with_nearest_means(w.points, "parks", parks, [1, 2, 3], "park_nn").drop("x", "y")
 
 
 #: County whose schools count for the school-distance features (exact spelling).
@@ -164,17 +172,17 @@ SCHOOL_COUNTY = "CALDER"
 def school_proximity_features(spark: SparkSession, folder: str) -> DataFrame:
     """Distance to the nearest county school and mean distance to 1..3 private ones."""
     w = Workload(spark, folder)
-    homes = w.points
     schools = w.schools.filter(F.col("county") == SCHOOL_COUNTY)
-    near = P.knn_mean_distances(homes, schools.select("amenity_id", "x", "y"), [1], "musa_id", "amenity_id", "school_nn")
-    priv = P.knn_mean_distances(homes, L.private_schools(schools).select("amenity_id", "x", "y"), [1, 2, 3], "musa_id",
-                                "amenity_id", "privatesch_nn")
-    return near.join(priv, "musa_id")
+    near = w.with_nearest_means(w.points, "county_schools", lambda: schools.select("amenity_id", "x", "y"), [1], "school_nn")
+    private = lambda: L.private_schools(schools).select("amenity_id", "x", "y")
+    return w.with_nearest_means(near, "county_private_schools", private, [1, 2, 3], "privatesch_nn").drop("x", "y")
 
 
 def distance_to_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Distance from each home to the nearest floodplain and landmark polygon, 0 inside."""
-    return features(spark, folder).select("musa_id", "flood_dist", "landmark_dist")
+    w = Workload(spark, folder)
+    flood = w.with_layer_distance(w.points, "floodplain", "flood_dist")
+    return w.with_layer_distance(flood, "landmark", "landmark_dist").drop("x", "y")
 
 
 def paired_distance(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from plotwise.functions.distributions import t_quantile, t_two_sided
 from plotwise.operators import homes as H
-from plotwise.operators import proximity as P
 from plotwise.operators import regression as REG
 from plotwise.operators import spatial_stats as S
 from plotwise.plans.features import BASELINE_PREDICTORS, features
@@ -240,10 +239,8 @@ def price_exploration_run(spark: SparkSession, folder: str) -> DataFrame:
     lo, hi = EXPLORATION_RANGE
     h = w.located("price", "quality_code", "total_finished_sf", "nbr_rooms_nobath", "built_year")
     h = h.filter((F.col("price") > lo) & (F.col("price") < hi)).withColumn("age", H.age())
-    h = materialize(h)
-    school = P.knn_mean_distances(h.select("musa_id", "x", "y"), w.schools.select("amenity_id", "x", "y"), [1],
-                                  "musa_id", "amenity_id", "_s")
-    h = h.join(school.withColumnRenamed("_s1", "school_dist"), "musa_id", "left")
+    schools = lambda: w.schools.select("amenity_id", "x", "y")
+    h = w.with_nearest_means(h, "schools", schools, [1], "_s").withColumnRenamed("_s1", "school_dist")
     variables = ["quality_code", "total_finished_sf", "nbr_rooms_nobath", "age", "school_dist"]
     long = h.unpivot(["musa_id", "price"], [F.col(c).cast("double").alias(c) for c in variables], "variable", "v")
     lines = S.simple_regressions(long, "variable", "v", "price").select("variable", "n", "slope", "intercept", "r2")

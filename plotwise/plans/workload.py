@@ -8,11 +8,13 @@ homes table is only ever scanned with the columns a job needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plotwise.operators import cell_lists as C
 from plotwise.operators import homes as H
 from plotwise.operators import layers as L
 from plotwise.operators import overlay as O
@@ -147,20 +149,47 @@ class Workload:
         """(musa_id, x, y) of the located current homes."""
         return self.prepared("home_points", lambda: self.located("x", "y"))
 
-    def nearest_pairs(self, name: str, targets, tid: str, k: int) -> DataFrame:
-        """(musa_id, tid, rank, dist): the k nearest targets of every located current home.
+    def near(self, name: str, targets: Callable[[], DataFrame], k: int | None = None, radius: float | None = None) -> C.Lists | None:
+        """What lies near each cell that holds homes, made once per layer; None for a layer too large to send to tasks."""
+        if "grid" not in self.store:
+            self.store["grid"] = C.occupied(self.points)
+        key = f"near:{name}:{k}:{radius}"
+        if key not in self.store:
+            self.store[key] = C.lists(self.store["grid"], targets(), k, radius)
+        return self.store[key]
 
-        Checkpointed once per session, folder, target layer and k, so the jobs
-        that need the same search (the feature table and the proximity
-        features) run it once.  ``targets`` builds (tid, x, y).
-        """
-        return self.prepared(f"nearest:{name}:{k}", lambda: P.nearest(self.points, targets(), k, "musa_id", tid))
+    def with_nearest_means(self, homes: DataFrame, name: str, targets: Callable[[], DataFrame], ks: list[int], prefix: str,
+                           k: int | None = None) -> DataFrame:
+        """Add each home's mean distance to its nearest targets, for each number in ``ks``.
 
-    def knn_means(self, name: str, targets, tid: str, ks: list[int], prefix: str, k: int | None = None) -> DataFrame:
-        """One row per located current home: mean distance to its k nearest targets, for each k in ``ks``."""
-        pairs = self.nearest_pairs(name, targets, tid, k or max(ks))
-        means = P.mean_of_nearest(pairs, "musa_id", ks, prefix)
-        return self.points.select("musa_id").join(means, "musa_id", "left")
+        ``homes`` are located current homes with musa_id, x and y; ``targets`` builds (an
+        id, x, y).  Jobs that give one layer the same ``k`` share its lists.
+        """
+        most = k or max(ks)
+        found = self.near(name, targets, k=most)
+        if found is None:
+            layer = targets()
+            return homes.join(P.knn_mean_distances(homes, layer, ks, "musa_id", layer.columns[0], prefix), "musa_id", "left")
+        rows = found.join(homes).withColumn("_nearest", C.nearest_distances(most))
+        return rows.withColumns(C.mean_distances(F.col("_nearest"), ks, prefix)).drop("near", "inside", "_nearest")
+
+    def with_count(self, homes: DataFrame, name: str, targets: Callable[[], DataFrame], radius: float, out: str) -> DataFrame:
+        """Add the number of targets (x, y) closer than ``radius`` to each home."""
+        found = self.near(name, targets, radius=radius)
+        if found is None:
+            return homes.join(P.count_within_radius(homes, targets(), radius, "musa_id", out), "musa_id", "left")
+        return found.join(homes).withColumn(out, C.count_within(radius)).drop("near", "inside")
+
+    def with_layer_distance(self, homes: DataFrame, layer: str, out: str) -> DataFrame:
+        """Add each home's distance to the nearest polygon of a special layer; 0 in or on one."""
+        edges = lambda: L.segments(self.special_layer(layer), "area_id").drop("area_id")
+        homes = O.match(homes, self.special_index(layer), "intersects", out="_in")
+        found = self.near(layer, edges, k=1)
+        if found is None:
+            rows = homes.join(P.nearest_edge_distance(homes, edges(), "musa_id", "_edge"), "musa_id", "left")
+        else:
+            rows = found.join(homes).withColumn("_edge", C.nearest_edge()).drop("near", "inside")
+        return rows.withColumn(out, F.when(F.size("_in") > 0, 0.0).otherwise(F.col("_edge"))).drop("_in", "_edge")
 
     @cached_property
     def trailheads(self) -> DataFrame:
