@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotwise.functions import crs
 from plotwise.session import materialize
 
 #: Most occupied cells of a grid; their number follows the area where points lie, not how many there are.
@@ -44,6 +45,7 @@ class Grid:
     cells: DataFrame
     origin: tuple[float, float]
     size: float
+    system: str | None = None
 
     def of(self, x: Column, y: Column) -> tuple[Column, Column]:
         return F.floor((x - self.origin[0]) / self.size).alias("cx"), F.floor((y - self.origin[1]) / self.size).alias("cy")
@@ -55,13 +57,14 @@ def occupied(points: DataFrame, most: int = MAX_CELLS) -> Grid:
     The size starts from the area that holds nearly all points and doubles while too many
     cells are occupied.
     """
+    system = crs.system_of(points, "x")
     across = lambda c: F.percentile_approx(c, F.array(F.lit(0.01), F.lit(0.99)), 1000)
     box = points.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y"), across("x"), across("y")).first()
     if box[0] is None:
-        return Grid(points.select(F.lit(0).cast("bigint").alias("cx"), F.lit(0).cast("bigint").alias("cy")).limit(0), (0.0, 0.0), 1.0)
+        return Grid(points.select(F.lit(0).cast("bigint").alias("cx"), F.lit(0).cast("bigint").alias("cy")).limit(0), (0.0, 0.0), 1.0, system)
     span = max(box[2] - box[0], box[3] - box[1], 1.0)
     area = (box[4][1] - box[4][0]) * (box[5][1] - box[5][0])
-    grid = Grid(points, (box[0], box[1]), max(math.sqrt(area / most), span / 2**40))
+    grid = Grid(points, (box[0], box[1]), max(math.sqrt(area / most), span / 2**40), system)
     cells = materialize(points.select(*grid.of(F.col("x"), F.col("y"))).distinct())
     while cells.count() > most:
         grid.size *= 2
@@ -80,6 +83,7 @@ class Lists:
 
     def join(self, points: DataFrame) -> DataFrame:
         """``points`` with the columns ``near`` and ``inside`` of their cell."""
+        crs.require_same(crs.system_of(points, "x"), self.grid.system)
         cx, cy = self.grid.of(F.col("x"), F.col("y"))
         rows = F.broadcast(self.rows) if self.small else self.rows
         return points.withColumns({"cx": cx, "cy": cy}).join(rows, ["cx", "cy"], "left").drop("cx", "cy")
@@ -145,6 +149,7 @@ def lists(grid: Grid, targets: DataFrame, k: int | None = None, radius: float |
     beyond ``MAX_TARGETS`` rows, which are not sent to tasks.
     """
     names = ["ax", "ay", "bx", "by"] if "ax" in targets.columns else ["x", "y"]
+    crs.require_same(grid.system, crs.system_of(targets, names[0]))
     found = targets.select(*[F.col(c).cast("double") for c in names]).limit(MAX_TARGETS + 1).toArrow()
     if len(found) > MAX_TARGETS:
         return None

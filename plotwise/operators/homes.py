@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotwise.functions import crs
+
 #: Year the home age is measured from.
 AGE_REFERENCE_YEAR = 2021
 
@@ -57,7 +59,7 @@ def with_xy(homes: DataFrame) -> DataFrame:
             cols += [F.col("geometry.x").alias("x"), F.col("geometry.y").alias("y")]
         else:
             cols.append(F.col(c))
-    return homes.select(*cols)
+    return crs.assign(homes.select(*cols), crs.system_of(homes, "geometry"), "x", "y")
 
 
 def located(homes: DataFrame) -> DataFrame:

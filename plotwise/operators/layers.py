@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotwise.functions import crs
 from plotwise.functions import geometry as geo
 from plotwise.functions.projection import HOME_PLANE, LambertConic
 
@@ -18,12 +19,14 @@ def project_points(df: DataFrame, lon: str = "lon", lat: str = "lat", plane: Lam
     """Add projected ``x``/``y`` (metres); null when lon or lat is null."""
     x, y = plane.xy(F.col(lon), F.col(lat))
     ok = F.col(lon).isNotNull() & F.col(lat).isNotNull()
-    return df.withColumns({"x": F.when(ok, x), "y": F.when(ok, y)})
+    crs.require_unprojected(df, lon, lat)
+    return crs.assign(df.withColumns({"x": F.when(ok, x), "y": F.when(ok, y)}), crs.PLANAR, "x", "y")
 
 
 def project_polygons(df: DataFrame, column: str = "geometry", plane: LambertConic = HOME_PLANE) -> DataFrame:
     """Project every vertex of a multipolygon column in place."""
-    return df.withColumn(column, plane.multipolygon(F.col(column)))
+    crs.require_unprojected(df, column)
+    return crs.assign(df.withColumn(column, plane.multipolygon(F.col(column))), crs.PLANAR, column)
 
 
 def amenity_points(amenities: DataFrame, layer: str) -> DataFrame:
@@ -54,11 +57,12 @@ def area_density(zones: DataFrame, population: DataFrame | None = None, key: str
 def centroids(zones: DataFrame, keep: list[str]) -> DataFrame:
     """Area-weighted centroid (cx, cy) of each projected multipolygon."""
     m = geo.area_and_moments(F.col("geometry"))
-    return zones.select(
+    centres = zones.select(
         *keep,
         F.try_divide(m["mx"], m["area"]).alias("cx"),
         F.try_divide(m["my"], m["area"]).alias("cy"),
     )
+    return crs.assign(centres, crs.system_of(zones, "geometry"), "cx", "cy")
 
 
 def park_points(parks: DataFrame) -> DataFrame:
@@ -77,4 +81,5 @@ def segments(zones: DataFrame, key: str) -> DataFrame:
     parts = zones.select(key, F.explode(geo.polygon_edges(F.col("geometry"))).alias("part"))
     rings = parts.select(key, F.explode("part").alias("ring"))
     edges = rings.select(key, F.explode("ring").alias("e"))
-    return edges.select(key, "e.ax", "e.ay", "e.bx", "e.by")
+    edges = edges.select(key, "e.ax", "e.ay", "e.bx", "e.by")
+    return crs.assign(edges, crs.system_of(zones, "geometry"), "ax", "ay", "bx", "by")

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotwise.functions import crs
 from plotwise.functions import geometry as geo
 
 #: Largest index, in bytes, that is broadcast to every task.
@@ -37,6 +38,7 @@ class ZoneIndex:
     origin: tuple[float, float]
     cell_size: float
     broadcast: bool
+    system: str | None = None
 
     def cell_of(self, x: Column, y: Column) -> tuple[Column, Column]:
         ox, oy = self.origin
@@ -86,7 +88,7 @@ def build_index(zones: DataFrame, attrs: list[str], cell_size: float | None = No
     z.unpersist()
     edges_total, rows = stats[0] or 0, stats[1]
     approx_bytes = int(edges_total) * 48 + rows * 64
-    return ZoneIndex(cells, list(attrs), (ox, oy), float(size), approx_bytes <= broadcast_limit)
+    return ZoneIndex(cells, list(attrs), (ox, oy), float(size), approx_bytes <= broadcast_limit, crs.system_of(zones, "geometry"))
 
 
 def match(points: DataFrame, index: ZoneIndex, predicate: str = "within", x: str = "x", y: str = "y",
@@ -96,6 +98,7 @@ def match(points: DataFrame, index: ZoneIndex, predicate: str = "within", x: str
     ``predicate`` is ``"within"`` (strict interior) or ``"intersects"``
     (boundary included).  Points with a null coordinate get an empty array.
     """
+    crs.require_same(crs.system_of(points, x), index.system)
     test = geo.FLAT_PREDICATES[predicate]
     cx, cy = index.cell_of(F.col(x), F.col(y))
     pts = points.withColumns({"_cx": cx, "_cy": cy})

@@ -26,6 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plotwise.functions import crs
 from plotwise.functions.geometry import segment_distance
 from plotwise.session import materialize
 
@@ -64,6 +65,7 @@ def within_radius_pairs(queries: DataFrame, targets: DataFrame, radius: float, q
 
     ``queries``/``targets`` hold an id and x, y (non-null) in metres.
     """
+    crs.require_same(crs.system_of(queries, "x"), crs.system_of(targets, "x"))
     q = queries.select(F.col(qid).alias("_q"), F.col("x").alias("_qx"), F.col("y").alias("_qy"))
     q = q.select("*", F.explode(_block(F.floor(F.col("_qx") / radius), F.floor(F.col("_qy") / radius))).alias("_c"))
     q = q.select("_q", "_qx", "_qy", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
@@ -80,6 +82,7 @@ def count_within_radius(queries: DataFrame, targets: DataFrame, radius: float, q
     Targets at one location are counted together before the join, so the join
     emits at most one row per (query, distinct target location).
     """
+    crs.require_same(crs.system_of(queries, "x"), crs.system_of(targets, "x"))
     t = targets.groupBy("x", "y").agg(F.count(F.lit(1)).alias("_m"))
     t = t.select(F.col("x").alias("_tx"), F.col("y").alias("_ty"), "_m",
                  F.floor(F.col("x") / radius).alias("cx"), F.floor(F.col("y") / radius).alias("cy"))
@@ -95,6 +98,13 @@ def count_within_radius(queries: DataFrame, targets: DataFrame, radius: float, q
 # k nearest neighbours
 # ----------------------------------------------------------------------------
 
+def _middle(points: DataFrame) -> float:
+    """Side of a square with the area that holds nearly all points, however far the others lie."""
+    across = lambda c: F.percentile_approx(c, F.array(F.lit(0.01), F.lit(0.99)), 1000)
+    x, y = points.agg(across("x"), across("y")).first()
+    return math.sqrt((x[1] - x[0]) * (y[1] - y[0]))
+
+
 def _extent(frames: list[DataFrame]) -> tuple[float, float, float] | None:
     lo_x = lo_y = math.inf
     hi_x = hi_y = -math.inf
@@ -124,9 +134,12 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
 
     Each round joins the pending queries' 3x3 blocks with the target index of
     their level and keeps, per query, the k best candidates within the cell
-    size (a bounded aggregate, combined map-side before the shuffle).  One
-    checkpoint per round holds both the finished queries and those that move on.
+    size; Spark applies that limit before the shuffle too.  One checkpoint per
+    round holds both the finished queries and those that move on, each time by
+    twice as many levels.  Densities are counted on cells sized to the area
+    that holds nearly all targets, so a target far away does not coarsen them.
     """
+    crs.require_same(crs.system_of(queries, "x"), crs.system_of(targets, "x"))
     need = k + (1 if exclude_self else 0)
     out_q, out_t = names or (qid, tid)
     t = targets.select(F.col(tid).alias("_t"), "x", "y")
@@ -142,7 +155,7 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
     if ext is None or locs.isEmpty():
         return empty
     ox, oy, span = ext
-    coarse = span / coarse_cells
+    coarse = max(_middle(locs), span * 1e-9) / coarse_cells
     top_level = int(math.ceil(math.log2(span / coarse))) + 1
 
     def cell(v: Column, o: float, s: Column) -> Column:
@@ -173,6 +186,7 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
     small_targets = _small(locs, BROADCAST_ROWS // 8)
 
     results: list[DataFrame] = []
+    wider = 1
     while True:
         pending = materialize(pending)
         levels = [r["_lvl"] for r in pending.select("_lvl").distinct().collect()]
@@ -193,15 +207,19 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
         keep = last | (d <= F.col("_s"))
         cand = cand.select("_q", "_qx", "_qy", "_lvl", d.alias("dist"),
                            F.explode_outer(F.when(keep, F.col("_ids"))).alias("_t"))
-        ok = F.col("_t").isNotNull() & (F.col("_t") != F.col("_q")) if exclude_self else F.col("_t").isNotNull()
-        best = cand.groupBy("_q", "_qx", "_qy", "_lvl").agg(
-            F.slice(F.array_sort(F.collect_list(F.when(ok, F.struct("dist", "_t")))), 1, k).alias("_top"))
+        if exclude_self:
+            cand = cand.withColumn("_t", F.nullif("_t", "_q"))
+        order = Window.partitionBy("_q").orderBy(F.col("_t").isNull(), "dist", "_t")
+        best = cand.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= k)
+        best = best.groupBy("_q", "_qx", "_qy", "_lvl").agg(
+            F.array_sort(F.collect_list(F.when(F.col("_t").isNotNull(), F.struct("dist", "_t")))).alias("_top"))
         best = materialize(best.withColumn("_final", (F.size("_top") == k) | last))
         log.debug("nearest: round ranked")
         done = best.filter("_final").select("_q", F.posexplode("_top").alias("_pos", "_c"))
         results.append(done.select(F.col("_q").alias(out_q), F.col("_c._t").alias(out_t),
                                    (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_c.dist").alias("dist")))
-        pending = best.filter(~F.col("_final")).select("_q", "_qx", "_qy", (F.col("_lvl") + 1).alias("_lvl"))
+        pending = best.filter(~F.col("_final")).select("_q", "_qx", "_qy", F.least(F.col("_lvl") + wider, F.lit(top_level)).alias("_lvl"))
+        wider *= 2
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -244,6 +262,7 @@ def nearest_edge_distance(queries: DataFrame, edges: DataFrame, qid: str, name:
     since every edge that close has a grouped cell in the block; the others
     move to a cell size ``growth`` times larger.  Null when there are no edges.
     """
+    crs.require_same(crs.system_of(queries, "x"), crs.system_of(edges, "ax"))
     e = materialize(edges.select("ax", "ay", "bx", "by"))
     q = queries.select(F.col(qid).alias("_q"), F.col("x").alias("_qx"), F.col("y").alias("_qy"))
     pts = e.select(F.col("ax").alias("x"), F.col("ay").alias("y")).unionByName(e.select(F.col("bx").alias("x"), F.col("by").alias("y")))

@@ -3,9 +3,13 @@ and proximity features of homes."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plotwise.functions import crs
+from plotwise.functions import geometry as geo
 from plotwise.operators import density as D
 from plotwise.operators import layers as L
 from plotwise.operators import overlay as O
@@ -61,6 +65,37 @@ def density_grid(spark: SparkSession, folder: str, nodes: int = 100, levels: int
     return D.kernel_density_grid(parks.unionByName(private), "layer", nodes, levels)
 
 
+def layer_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Every map layer with its delivered coordinate system, feature counts and extent in metres.
+
+    Homes count once, at their latest record, and repeated GeoJSON texts once.  The extent
+    of a layer without located features is null.
+    """
+    w = Workload(spark, folder)
+    t = w.tables
+    box = lambda x, y: F.struct(x.alias("minx"), y.alias("miny"), x.alias("maxx"), y.alias("maxy"))
+    amenities = t.amenities
+    points = L.project_points(amenities).select("layer", F.when(F.col("x").isNotNull(), box(F.col("x"), F.col("y"))).alias("box"))
+    homes = w.homes("x", "y").select(F.lit("homes").alias("layer"), F.when(F.col("x").isNotNull(), box(F.col("x"), F.col("y"))).alias("box"))
+    layers = [("homes", crs.system_of(t.homes, "geometry"), homes), ("amenities", crs.system_of(amenities, "lon"), points)]
+    polygons = {
+        "tract_shapes": t.tract_shapes, "municipalities": t.municipalities, "special_areas": t.special_areas,
+        "open_space_features": w.open_space, "neighbourhood_placemarks": kml.placemark_polygons(t.neighbourhood_placemarks),
+    }
+    for name, table in polygons.items():
+        layer = F.col("layer") if "layer" in table.columns else F.lit(name)
+        boxes = L.project_polygons(table).select(layer.alias("layer"), F.when(F.col("geometry").isNotNull(), geo.bounding_box(F.col("geometry"))).alias("box"))
+        layers.append((name, crs.system_of(table, "geometry"), boxes))
+    rows = [
+        boxes.groupBy("layer").agg(
+            F.count("*").alias("n_features"), F.count("box").alias("n_located"), F.min("box.minx").alias("min_x"),
+            F.min("box.miny").alias("min_y"), F.max("box.maxx").alias("max_x"), F.max("box.maxy").alias("max_y"),
+        ).select(F.lit(name).alias("table_name"), "layer", F.lit(system).alias("crs"), "n_features", "n_located", "min_x", "min_y", "max_x", "max_y")
+        for name, system, boxes in layers
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def join_within(spark: SparkSession, folder: str) -> DataFrame:
     """Each current home with every tract that strictly contains it (null when none)."""
     w = Workload(spark, folder)

@@ -347,15 +347,16 @@ def morans_i_permutation(spark: SparkSession, folder: str, nsim: int = 999, seed
     """Permutation test of Moran's I of the baseline holdout errors.
 
     sim 0 holds the observed statistic; sims 1..nsim the permuted ones; every
-    row carries the pseudo p-value (1 + #permuted >= observed) / (nsim + 1).
+    row carries the pseudo p-value (1 + #permuted >= observed) / (nsim + 1), null when
+    there is nothing to test.
     """
     values, weights = _error_graph(baseline_holdout(spark, folder).rows)
     _, observed = S.morans_i(values, weights)
     perm = materialize(S.permuted_morans_i(values, weights, nsim, seed))
     hits = perm.filter(F.col("moran_i") >= F.lit(observed)).count()
-    p = (1 + hits) / (nsim + 1)
+    p = None if observed is None else (1 + hits) / (nsim + 1)
     obs = spark.createDataFrame([(0, observed)], "sim int, moran_i double")
-    return obs.unionByName(perm).withColumn("p_value", F.lit(p))
+    return obs.unionByName(perm).withColumn("p_value", F.lit(p).cast("double"))
 
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plotwise.functions import crs
+
 _POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 MULTIPOLYGON = T.ArrayType(T.ArrayType(T.ArrayType(_POINT)))
 
@@ -53,26 +55,32 @@ def parse_features(df: DataFrame, column: str = "feature",
     """One row per distinct feature text, with typed properties and geometry."""
     properties = properties or OPEN_SPACE_PROPERTIES
     parsed = df.select(column).distinct().select(F.from_json(column, _feature_schema(properties)).alias("f"))
-    return parsed.select(
+    rows = parsed.select(
         *[F.col("f.properties")[k].alias(name) for k, (name, _) in properties.items()],
         geometry_from_json(F.col("f.geometry.type"), F.col("f.geometry.coordinates")).alias("geometry"),
     )
+    return crs.assign(rows, crs.DEGREES, "geometry")
 
 
 def read_feature_collection(spark: SparkSession, path: str,
                             properties: dict[str, tuple[str, T.DataType]] | None = None) -> DataFrame:
     """Read GeoJSON files: either FeatureCollection documents or one Feature per line.
 
-    The layout is decided per file.  A FeatureCollection is one document (one task per
-    file); files of line-delimited features split across tasks.
+    The layout is decided per file.  Files whose features stand on lines of their own,
+    collections included, are split across tasks; any other collection is one document
+    and one task.
     """
     properties = properties or OPEN_SPACE_PROPERTIES
     kind = F.from_json("feature", T.StructType([T.StructField("type", T.StringType())]))["type"]
     lines = spark.read.text(path).select(
-        F.trim(F.col("value")).alias("feature"), F.col("_metadata.file_path").alias("file")
+        F.regexp_replace(F.trim(F.col("value")), r"\s*,$", "").alias("feature"), F.col("_metadata.file_path").alias("file")
     ).withColumn("kind", kind)
-    names_collection = F.col("feature").rlike(r'"type"\s*:\s*"FeatureCollection"') & ~F.col("kind").eqNullSafe("Feature")
-    collections = [r["file"] for r in lines.filter(names_collection).select("file").distinct().collect()]
+    own_line, collection = F.col("kind").eqNullSafe("Feature"), F.col("feature").rlike(r'"type"\s*:\s*"FeatureCollection"')
+    layout = lines.groupBy("file").agg(
+        F.max(collection & ~own_line).alias("collection"),
+        F.sum(F.when(~own_line, F.regexp_count("feature", F.lit(r'"type"\s*:\s*"Feature"'))).otherwise(0)).alias("inside"),
+    )
+    collections = [r["file"] for r in layout.where("collection and inside > 0").select("file").collect()]
     features = lines.filter((F.col("kind") == "Feature") & ~F.col("file").isin(collections)).select("feature")
     if collections:
         doc = F.from_json("value", T.StructType([T.StructField("features", T.ArrayType(T.StringType()))]))

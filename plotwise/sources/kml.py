@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plotwise.functions import crs
+
 
 def coordinates_ring(text: Column) -> Column:
     """``array<struct<x, y>>`` from one KML coordinate text."""
@@ -31,12 +33,13 @@ def strip_cdata(text: Column) -> Column:
 
 def placemark_polygons(placemarks: DataFrame) -> DataFrame:
     """(name, description, n_parts, geometry) from (name, description, polygons)."""
-    return placemarks.select(
+    rows = placemarks.select(
         "name",
         strip_cdata(F.col("description")).alias("description"),
         F.size("polygons").cast("int").alias("n_parts"),
         F.transform("polygons", lambda txt: F.array(coordinates_ring(txt))).alias("geometry"),
     )
+    return crs.assign(rows, crs.DEGREES, "geometry")
 
 
 _PLACEMARK = T.StructType(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plotwise.functions import crs
+
 TABLES = (
     "homes",
     "amenities",
@@ -16,9 +18,20 @@ TABLES = (
 )
 
 
+#: Coordinate columns of the tables and their system.  GeoJSON and KML text is labelled when parsed.
+COORDINATES = {
+    "homes": (crs.PLANAR, "geometry"),
+    "amenities": (crs.DEGREES, "lon", "lat"),
+    "tract_shapes": (crs.DEGREES, "geometry"),
+    "municipalities": (crs.DEGREES, "geometry"),
+    "special_areas": (crs.DEGREES, "geometry"),
+}
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table, stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one table, stored as ``<folder>/<name>.parquet``, with its coordinate system labelled."""
+    table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return crs.assign(table, *COORDINATES[name]) if name in COORDINATES else table
 
 
 class Tables:

@@ -122,3 +122,13 @@ def test_nearest_edge_distance_long_strips_and_far_points(spark):
     assert got[999] == 0.0
     for qi, x, y in q:
         assert math.isclose(got[qi], min(seg_d(x, y, *s) for s in segs), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_a_far_target_neither_changes_neighbours_nor_widens_the_search(spark):
+    points = clustered_points(500, 8) + [(9000, 6.0e8, 2.0e8)]
+    df = spark.createDataFrame(points, "id long, x double, y double")
+    got = {}
+    for r in P.nearest(df, df, 3, "id", "id", exclude_self=True, names=("src", "dst")).collect():
+        got.setdefault(r["src"], []).append((r["rank"], r["dst"]))
+    want = brute_knn(points, points, 3, exclude_self=True)
+    assert {q: [t for _, t in sorted(rows)] for q, rows in got.items()} == {q: [t for _, t in rows] for q, rows in want.items()}

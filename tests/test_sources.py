@@ -68,3 +68,16 @@ def test_geojson_files_both_layouts(spark, out_dir):
     assert len(rows[1]["geometry"]) == 1 and rows[1]["geometry"][0][0][1]["x"] == 1.0
     assert len(rows[2]["geometry"]) == 2 and rows[2]["park_group"] is None
     assert rows[3]["geometry"] is None and rows[4]["acres"] is None
+
+
+def test_feature_collections_in_any_layout(spark, tmp_path):
+    """One document, indented, one feature a line, and lines without a collection give the same rows."""
+    shape = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
+    features = [{"type": "Feature", "properties": {"OBJECTID": i, "PARK_NAME": f"P{i}"}, "geometry": shape} for i in range(4)]
+    whole = {"type": "FeatureCollection", "features": features}
+    by_line = '{"type": "FeatureCollection", "features": [\n' + ",\n".join(map(json.dumps, features)) + "\n]}\n"
+    layouts = [json.dumps(whole), json.dumps(whole, indent=2), by_line, "\n".join(map(json.dumps, features))]
+    for i, text in enumerate(layouts):
+        (tmp_path / f"{i}.geojson").write_text(text)
+        rows = geojson.read_feature_collection(spark, str(tmp_path / f"{i}.geojson")).orderBy("objectid").collect()
+        assert [(r["objectid"], r["park_name"], len(r["geometry"][0][0])) for r in rows] == [(i, f"P{i}", 4) for i in range(4)]
