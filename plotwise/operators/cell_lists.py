@@ -109,9 +109,10 @@ def _edge_distance(px: np.ndarray, py: np.ndarray, t: np.ndarray) -> np.ndarray:
     return np.hypot(dx * t[3] - dy * t[2], np.maximum(np.maximum(-along, along - t[4]), 0))
 
 
-def _near(x: np.ndarray, y: np.ndarray, half: float, targets: np.ndarray, k: int | None, radius: float | None) -> Iterator[tuple]:
+def within_reach(x: np.ndarray, y: np.ndarray, half: float, targets: np.ndarray, k: int | None, radius: float | None) -> Iterator[tuple]:
     """(cell, targets, number inside) for cells with centres x, y and half diagonal ``half``.
 
+    Cells of no size are places, and what matters to them is what they ask for.
     Cells are split into halves along their longer side; what cannot matter to any cell of
     a half is left behind.
     """
@@ -163,7 +164,7 @@ def lists(grid: Grid, targets: DataFrame, k: int | None = None, radius: float |
             if not len(batch):
                 continue
             cx, cy = (batch[c].to_numpy() for c in ("cx", "cy"))
-            done = list(_near(ox + (cx + 0.5) * size, oy + (cy + 0.5) * size, size * math.sqrt(0.5), items, k, radius))
+            done = list(within_reach(ox + (cx + 0.5) * size, oy + (cy + 0.5) * size, size * math.sqrt(0.5), items, k, radius))
             cells = np.array([d[0] for d in done])
             ends = np.cumsum([0, *(len(d[1]) for d in done)]).astype(np.int32)
             at = np.concatenate([d[1] for d in done])

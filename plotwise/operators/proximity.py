@@ -1,8 +1,10 @@
 """Proximity joins on a grid: radius pairs and counts, k nearest, nearest edge.
 
-No operator here compares every query with every target.  Points are keyed to
-square grid cells and matched by equi-joins on cell, so Spark hash-partitions
-(or broadcasts, when a side's measured size allows) the work like any join.
+No operator here compares every query with every target.  Layers small enough to
+send to every task are searched there, beside the queries.  Beyond that size, points
+are keyed to square grid cells and matched by equi-joins on cell, so Spark
+hash-partitions (or broadcasts, when a side's measured size allows) the work like any
+join.
 
 * Radius joins use cells of side r: every pair closer than r lies in a query's
   3x3 block of cells.
@@ -23,11 +25,16 @@ from __future__ import annotations
 import logging
 import math
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotwise.functions import crs
 from plotwise.functions.geometry import segment_distance
+from plotwise.operators import cell_lists
 from plotwise.session import materialize
 
 log = logging.getLogger(__name__)
@@ -35,6 +42,9 @@ log = logging.getLogger(__name__)
 #: Largest target side, in rows, that is broadcast to every task.
 BROADCAST_ROWS = 2_000_000
 
+#: Queries that one task searches for, where there are more than tasks can run at once.
+QUERIES_PER_TASK = 100_000
+
 _NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
@@ -119,9 +129,48 @@ def _extent(frames: list[DataFrame]) -> tuple[float, float, float] | None:
     return lo_x, lo_y, max(hi_x - lo_x, hi_y - lo_y, 1.0)
 
 
+def _nearest_in_tasks(queries: DataFrame, targets: pa.Table, k: int, need: int, exclude_self: bool, kinds: str) -> DataFrame:
+    """``nearest`` for a layer that every task can hold.
+
+    Queries are dealt out by place, as neighbours share most of their search.
+    """
+    tasks = max(2 * queries.sparkSession.sparkContext.defaultParallelism, queries.count() // QUERIES_PER_TASK)
+    queries = queries.repartitionByRange(tasks, "_qx", "_qy", "_q")
+    ids = targets["_t"].combine_chunks()
+    place = np.array([targets["x"].to_numpy(), targets["y"].to_numpy()])
+    order = np.argsort(ids.to_numpy(zero_copy_only=False), kind="stable")
+    by_id = np.empty(len(order), np.int64)
+    by_id[order] = np.arange(len(order))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            qx, qy = batch["_qx"].to_numpy(), batch["_qy"].to_numpy()
+            found = list(cell_lists.within_reach(qx, qy, 0.0, place, need, None))
+            query = np.repeat(np.array([f[0] for f in found]), [len(f[1]) for f in found])
+            target = np.concatenate([f[1] for f in found])
+            if exclude_self:
+                own = batch["_q"].to_numpy(zero_copy_only=False)[query] == ids.to_numpy(zero_copy_only=False)[target]
+                query, target = query[~own], target[~own]
+            dx, dy = qx[query] - place[0, target], qy[query] - place[1, target]
+            dist = np.sqrt(dx * dx + dy * dy)
+            rows = np.lexsort((by_id[target], dist, query))
+            query, target, dist = query[rows], target[rows], dist[rows]
+            sizes = np.bincount(query, minlength=len(batch))
+            rank = np.arange(len(query)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
+            best = rank <= k
+            yield pa.record_batch([
+                batch["_q"].take(pa.array(query[best])), ids.take(pa.array(target[best])),
+                pa.array(rank[best].astype(np.int32)), pa.array(dist[best]),
+            ], ["_q", "_t", "rank", "dist"])
+
+    return queries.mapInArrow(run, kinds)
+
+
 def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", tid: str = "tid",
             exclude_self: bool = False, coarse_cells: int = 64, finest_level: int = -12,
-            names: tuple[str, str] | None = None) -> DataFrame:
+            names: tuple[str, str] | None = None, in_tasks: int = cell_lists.MAX_TARGETS) -> DataFrame:
     """Exact k nearest targets of each query: (qid, tid, rank, dist).
 
     ``names`` renames the two id columns of the output (needed when queries and
@@ -132,7 +181,8 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
     id is skipped (queries and targets then share one id space).  Inputs hold
     an id and non-null x, y in metres.
 
-    Each round joins the pending queries' 3x3 blocks with the target index of
+    A layer of up to ``in_tasks`` targets is sent to the tasks that hold the
+    queries.  For a larger one, each round joins the pending queries' 3x3 blocks with the target index of
     their level and keeps, per query, the k best candidates within the cell
     size; Spark applies that limit before the shuffle too.  One checkpoint per
     round holds both the finished queries and those that move on, each time by
@@ -146,12 +196,16 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, qid: str = "qid", ti
     # Spark limits each location's ranks before the shuffle (a window group limit).
     w = Window.partitionBy("x", "y").orderBy("_t")
     capped = t.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= need)
+    q = queries.select(F.col(qid).alias("_q"), F.col("x").alias("_qx"), F.col("y").alias("_qy"))
+    kinds = [f.dataType.simpleString() for f in (q.schema["_q"], t.schema["_t"])]
+    shipped = capped.select("_t", "x", "y").limit(in_tasks + 1).toArrow()
+    if len(shipped) <= in_tasks:
+        found = _nearest_in_tasks(q, shipped, k, need, exclude_self, f"_q {kinds[0]}, _t {kinds[1]}, rank int, dist double")
+        return found.withColumnsRenamed({"_q": out_q, "_t": out_t})
     locs = materialize(capped.groupBy("x", "y").agg(F.array_sort(F.collect_list("_t")).alias("_ids")))
     log.debug("nearest: target locations ready")
-    q = queries.select(F.col(qid).alias("_q"), F.col("x").alias("_qx"), F.col("y").alias("_qy"))
     ext = _extent([locs, q.select(F.col("_qx").alias("x"), F.col("_qy").alias("y"))])
-    empty = q.sparkSession.createDataFrame([], f"{out_q} {q.schema['_q'].dataType.simpleString()}, "
-                                           f"{out_t} {t.schema['_t'].dataType.simpleString()}, rank int, dist double")
+    empty = q.sparkSession.createDataFrame([], f"{out_q} {kinds[0]}, {out_t} {kinds[1]}, rank int, dist double")
     if ext is None or locs.isEmpty():
         return empty
     ox, oy, span = ext

@@ -1,6 +1,8 @@
 import math
 import random
 
+import pytest
+
 from plotwise.operators import proximity as P
 
 
@@ -25,13 +27,14 @@ def clustered_points(n, seed):
     return pts
 
 
-def test_knn_matches_brute_force(spark):
+@pytest.mark.parametrize("in_tasks", [1000, 0])
+def test_knn_matches_brute_force(spark, in_tasks):
     q = clustered_points(400, 1)
     t = [(1000 + i, x, y) for i, x, y in clustered_points(150, 2)]
     qdf = spark.createDataFrame(q, "qid long, x double, y double")
     tdf = spark.createDataFrame(t, "tid long, x double, y double")
     got = {}
-    for r in P.nearest(qdf, tdf, 5, "qid", "tid").collect():
+    for r in P.nearest(qdf, tdf, 5, "qid", "tid", in_tasks=in_tasks).collect():
         got.setdefault(r["qid"], []).append((r["rank"], r["dist"], r["tid"]))
     want = brute_knn(q, t, 5)
     assert set(got) == set(want)
@@ -41,11 +44,12 @@ def test_knn_matches_brute_force(spark):
         assert [(round(d, 9), ti) for _, d, ti in rows] == [(round(d, 9), ti) for d, ti in want[qi]]
 
 
-def test_knn_graph_excludes_self_and_keeps_colocated(spark):
+@pytest.mark.parametrize("in_tasks", [1000, 0])
+def test_knn_graph_excludes_self_and_keeps_colocated(spark, in_tasks):
     pts = clustered_points(300, 5) + [(9001, 100.0, 900.0), (9002, 100.0, 900.0)]
     df = spark.createDataFrame(pts, "id long, x double, y double")
     got = {}
-    for r in P.nearest(df, df, 5, "id", "id", exclude_self=True, names=("src", "dst")).collect():
+    for r in P.nearest(df, df, 5, "id", "id", exclude_self=True, names=("src", "dst"), in_tasks=in_tasks).collect():
         got.setdefault(r[0], []).append((r["rank"], r["dist"], r[1]))
     want = brute_knn(pts, pts, 5, exclude_self=True)
     for qi, rows in got.items():
@@ -124,11 +128,12 @@ def test_nearest_edge_distance_long_strips_and_far_points(spark):
         assert math.isclose(got[qi], min(seg_d(x, y, *s) for s in segs), rel_tol=1e-9, abs_tol=1e-9)
 
 
-def test_a_far_target_neither_changes_neighbours_nor_widens_the_search(spark):
+@pytest.mark.parametrize("in_tasks", [1000, 0])
+def test_a_far_target_neither_changes_neighbours_nor_widens_the_search(spark, in_tasks):
     points = clustered_points(500, 8) + [(9000, 6.0e8, 2.0e8)]
     df = spark.createDataFrame(points, "id long, x double, y double")
     got = {}
-    for r in P.nearest(df, df, 3, "id", "id", exclude_self=True, names=("src", "dst")).collect():
+    for r in P.nearest(df, df, 3, "id", "id", exclude_self=True, names=("src", "dst"), in_tasks=in_tasks).collect():
         got.setdefault(r["src"], []).append((r["rank"], r["dst"]))
     want = brute_knn(points, points, 3, exclude_self=True)
     assert {q: [t for _, t in sorted(rows)] for q, rows in got.items()} == {q: [t for _, t in rows] for q, rows in want.items()}
