@@ -11,10 +11,8 @@ axis a quarter of the normal reference bandwidth
 linear interpolation).  When min(sd, IQR / 1.34) is 0 the sd is used; a group
 whose sd is 0 or that has fewer than two points gets null densities.
 
-Each point adds its weight to the grid nodes within ``reach`` kernel standard
-deviations on each axis (beyond 40 the weight is exactly zero in double
-precision, so the default loses nothing).  The per-node sums are combined
-map-side, so only one row per (group, node) and task is shuffled, whatever
+The kernel is a product of one factor for each axis, so a task adds up its points
+by multiplying two small matrices and sends on one row per (group, node), whatever
 the number of points.  Densities are then cut into ``levels`` equal-width bands
 between the group's smallest and largest grid value.
 """
@@ -22,7 +20,10 @@ between the group's smallest and largest grid value.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ from plotwise.operators import ranking as R
 #: Largest number of groups whose statistics are broadcast to every task.
 BROADCAST_GROUPS = 100_000
 
+#: Groups whose sums a task holds before it sends them on.
+HELD_GROUPS = 200
+
 
 def _quartiles(pts: DataFrame, group: str, axis: str) -> DataFrame:
     q = R.exact_quantiles(pts, axis, [0.25, 0.75], group=group)
@@ -47,8 +51,37 @@ def _kernel_sd(sd: str, q25: str, q75: str) -> F.Column:
     return F.when((F.col("n") >= 2) & (h > 0), h)
 
 
-def kernel_density_grid(points: DataFrame, group: str, nodes: int = 100, levels: int = 40,
-                        reach: float = 40.0) -> DataFrame:
+def _grid_sums(batches: Iterator[pa.RecordBatch], nodes: int) -> Iterator[pa.RecordBatch]:
+    """A task's kernel sums at every node of every group that it has points of.
+
+    The kernel is a product of one factor for each axis, so all sums of a group are the
+    product of two matrices of points by nodes.
+    """
+    at = np.arange(nodes)
+    held: dict = {}
+
+    def factors(v: np.ndarray, lo: float, hi: float, step: float, h: float) -> np.ndarray:
+        z = (np.where(at == nodes - 1, hi, lo + at * step) - v[:, None]) / h
+        return np.exp(z * z * -0.5) / math.sqrt(2.0 * math.pi)
+
+    def sums() -> Iterator[pa.RecordBatch]:
+        for key, total in held.items():
+            ix, iy = np.divmod(np.arange(nodes * nodes, dtype=np.int32), nodes)
+            yield pa.record_batch({"_g": pa.array([key] * len(ix)), "ix": ix, "iy": iy, "_w": total.ravel()})
+        held.clear()
+
+    for batch in batches:
+        for key, rows in batch.to_pandas().groupby("_g"):
+            one = rows.iloc[0]
+            wx = factors(rows["x"].to_numpy(), one["_x0"], one["_x1"], one["_stx"], one["_hx"])
+            wy = factors(rows["y"].to_numpy(), one["_y0"], one["_y1"], one["_sty"], one["_hy"])
+            held[key] = held.get(key, 0.0) + wx.T @ wy
+            if len(held) >= HELD_GROUPS:
+                yield from sums()
+    yield from sums()
+
+
+def kernel_density_grid(points: DataFrame, group: str, nodes: int = 100, levels: int = 40) -> DataFrame:
     """(group, ix, iy, x, y, density, level) for every grid node of every group.
 
     ``points`` holds ``group``, x and y (rows with a null coordinate are
@@ -71,26 +104,11 @@ def kernel_density_grid(points: DataFrame, group: str, nodes: int = 100, levels:
     def node(k: str, lo: str, hi: str, step: str) -> F.Column:
         return F.when(F.col(k) == nodes - 1, F.col(hi)).otherwise(F.col(lo) + F.col(k) * F.col(step))
 
-    def span(v: str, lo: str, step: str, h: str) -> tuple[F.Column, F.Column]:
-        first = F.greatest(F.lit(0), F.ceil((F.col(v) - reach * F.col(h) - F.col(lo)) / F.col(step)))
-        last = F.least(F.lit(nodes - 1), F.floor((F.col(v) + reach * F.col(h) - F.col(lo)) / F.col(step)))
-        return first.cast("int"), last.cast("int")
-
-    inv_root = 1.0 / math.sqrt(2.0 * math.pi)
-
-    def weight(v: str, at: F.Column, h: str) -> F.Column:
-        z = (at - F.col(v)) / F.col(h)
-        return F.exp(z * z * -0.5) * inv_root
-
     usable = F.col("_hx").isNotNull() & F.col("_hy").isNotNull()
-    p = pts.join(shared, group).filter(usable)
-    fx, lx = span("x", "_x0", "_stx", "_hx")
-    p = p.select("*", F.explode(F.sequence(fx, lx)).alias("ix"))
-    p = p.withColumn("_wx", weight("x", node("ix", "_x0", "_x1", "_stx"), "_hx"))
-    fy, ly = span("y", "_y0", "_sty", "_hy")
-    p = p.select(group, "ix", "_wx", "y", "_y0", "_y1", "_sty", "_hy", F.explode(F.sequence(fy, ly)).alias("iy"))
-    p = p.withColumn("_w", F.col("_wx") * weight("y", node("iy", "_y0", "_y1", "_sty"), "_hy"))
-    sums = p.groupBy(group, "ix", "iy").agg(F.sum("_w").alias("_sum"))
+    near = pts.join(shared, group).filter(usable).select(F.col(group).alias("_g"), "x", "y", "_hx", "_hy", "_x0", "_x1", "_y0", "_y1", "_stx", "_sty")
+    kind = points.schema[group].dataType.simpleString()
+    parts = near.mapInArrow(lambda batches: _grid_sums(batches, nodes), f"_g {kind}, ix int, iy int, _w double")
+    sums = parts.groupBy(F.col("_g").alias(group), "ix", "iy").agg(F.sum("_w").alias("_sum"))
 
     grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(nodes - 1))).alias("ix"))
     grid = grid.select("*", F.explode(F.sequence(F.lit(0), F.lit(nodes - 1))).alias("iy"))

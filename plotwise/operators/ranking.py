@@ -7,8 +7,9 @@ if a task is re-run), and per-partition counts give each partition's offset.
 Only one number per partition reaches the driver.
 
 Per-group ranks subtract each group's first global rank, so a group that holds
-a third of all rows is still spread over many tasks.  Exact quantiles, equal-
-count classes, stratified splits and folds are built on these ranks.
+a third of all rows is still spread over many tasks.  Equal-count classes,
+stratified splits and folds are built on these ranks.  Exact quantiles need no ranks:
+they are selected from a short range of values.
 """
 
 from __future__ import annotations
@@ -16,13 +17,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotwise.session import materialize
 
 _POS_BITS = 33
 
+#: Quantile sketches are off by at most one rank in this many.
+SKETCH_ACCURACY = 2_000
+#: Smallest group whose quantiles are narrowed to a range by the sketch.
+NARROWED_FROM = 10 * SKETCH_ACCURACY
+
 
 def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` (ties in input order).
@@ -62,26 +68,37 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group: st
     With sorted non-null values v1..vn, h = (n - 1) p + 1 and the result is
     v[floor h] + (h - floor h) (v[floor h + 1] - v[floor h]).  Returns
     (group?, prob, quantile); a group with no values is absent.
+
+    A sketch with a proven rank error first narrows each quantile to a short range of
+    values.  Only distinct values of that range are sorted; all below it are counted.
     """
     g = group or "_all"
-    base = df.select((F.col(group) if group else F.lit(0)).alias(g), F.col(value).cast("double").alias("_v"))
-    # Equal values may take any order; an own number for each row spreads them over tasks.
-    base = base.filter(F.col("_v").isNotNull()).withColumn("_tie", F.monotonically_increasing_id())
-    ranked = rank_in_groups(base, g, [F.col("_v"), F.col("_tie")], "_r", "_n")
-    sizes = ranked.select(g, "_n").distinct()
-    probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    wanted = sizes.select(g, "_n", F.explode(probs_col).alias("prob")).withColumn(
-        "_h", (F.col("_n") - 1) * F.col("prob") + 1
-    )
-    wanted = wanted.withColumns({"_lo": F.floor("_h"), "_hi": F.least(F.floor("_h") + 1, F.col("_n"))})
-    positions = wanted.select(g, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r")).distinct()
-    picked = ranked.join(positions, [g, "_r"]).select(g, "_r", "_v")
-    lo = picked.withColumnsRenamed({"_r": "_lo", "_v": "_vlo"})
-    hi = picked.withColumnsRenamed({"_r": "_hi", "_v": "_vhi"})
-    res = wanted.join(lo, [g, "_lo"]).join(hi, [g, "_hi"])
-    q = F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
-    cols = ([F.col(g)] if group else []) + [F.col("prob"), q.alias("quantile")]
-    return res.select(*cols)
+    base = df.select((F.col(group) if group else F.lit(0)).alias(g), F.col(value).cast("double").alias("_v")).filter("_v is not null")
+    margin = 2.0 / SKETCH_ACCURACY
+    asked = [min(max(p + side * margin, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    sketch = base.groupBy(g).agg(F.count("*").alias("_n"), F.percentile_approx("_v", F.array(*map(F.lit, asked)), SKETCH_ACCURACY).alias("_s"))
+    # In a small group the margin is under one rank, so its range is all values.
+    narrow = F.col("_n") >= NARROWED_FROM
+    wanted = [
+        F.struct(
+            F.lit(float(p)).alias("prob"), ((F.col("_n") - 1) * float(p) + 1).alias("h"),
+            F.when(narrow & F.lit(p > margin), F.col("_s")[2 * i]).otherwise(float("-inf")).alias("lo"),
+            F.when(narrow & F.lit(p < 1 - margin), F.col("_s")[2 * i + 1]).otherwise(float("inf")).alias("hi"),
+        )
+        for i, p in enumerate(probs)
+    ]
+    ranges = materialize(sketch.select(g, "_n", F.array(*wanted).alias("_w")))
+    # One row for each value in a range, and a null one that counts the values below it.
+    rows = base.join(ranges, g).select(g, "_n", "_v", F.explode(F.filter("_w", lambda w: F.col("_v") <= w["hi"])).alias("w"))
+    inside = F.when(F.col("_v") >= F.col("w.lo"), F.col("_v"))
+    counts = rows.groupBy(g, "_n", "w.prob", "w.h", inside.alias("_v")).agg(F.count("*").alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy(g, "prob").orderBy(F.col("_v").asc_nulls_first()))
+    at = lambda rank: F.min(F.when(F.col("_upto") >= rank, F.col("_v")))
+    low = F.floor("h")
+    ends = counts.withColumn("_upto", upto).groupBy(g, "_n", "prob", "h").agg(
+        at(low).alias("_lo"), at(F.least(low + 1, F.col("_n"))).alias("_hi"))
+    quantile = F.col("_lo") + (F.col("h") - low) * (F.col("_hi") - F.col("_lo"))
+    return ends.select(*([g] if group else []), "prob", quantile.alias("quantile"))
 
 
 def equal_count_class(position: Column, n: Column, classes: int) -> Column:

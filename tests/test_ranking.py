@@ -1,3 +1,6 @@
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from plotwise.operators import ranking as R
@@ -42,3 +45,15 @@ def test_balanced_folds_sizes(spark):
     df = spark.range(0, 1003).select(F.col("id").alias("k"), (F.col("id") % 17).cast("double").alias("v"))
     sizes = [r["count"] for r in R.balanced_folds(df, "v", "k", 100).groupBy("fold").count().collect()]
     assert len(sizes) == 100 and max(sizes) - min(sizes) <= 1 and sum(sizes) == 1003
+
+
+def test_quantiles_of_large_and_tied_groups_match_numpy(spark):
+    """The large groups are narrowed to a range by the sketch, the small ones are not."""
+    draw = np.random.default_rng(2)
+    groups = {"wide": draw.normal(size=200_000) ** 3, "tied": np.repeat([1.0, 2.0, 5.0], [60_000, 90_001, 50_000]), "few": np.array([3.0, 1.0]), "one": np.array([7.0])}
+    rows = pd.concat([pd.DataFrame({"g": g, "v": v}) for g, v in groups.items()] + [pd.DataFrame({"g": ["few"], "v": [np.nan]})])
+    probs = [0.0, 0.0001, 0.25, 0.5, 0.75, 1.0]
+    got = R.exact_quantiles(spark.createDataFrame(rows).selectExpr("g", "nullif(v, double('nan')) v"), "v", probs, "g").collect()
+    assert len(got) == len(groups) * len(probs)
+    for r in got:
+        assert r["quantile"] == pytest.approx(np.quantile(groups[r["g"]], r["prob"]), rel=1e-12, abs=1e-15)
