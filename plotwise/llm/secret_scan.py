@@ -26,10 +26,12 @@ WINDOW = 20
 PIECE = 256
 #: Bits per character that a window must exceed, for runs of hex digits, of letters and digits, and of all key characters.
 LIMITS = {"hex": 3.2, "alnum": 3.75, "base64": 3.9}
+#: Matches that are placed together; the rest of a text's matches is then not copied for each.
+BLOCK = 200
 #: Runs that look random but are not secrets: words joined by marks, one letter case without digits, paths, UUIDs, numbers.
 ALLOWED = (
-    r"^[A-Za-z]?[a-z]*(?:[-_/+=][A-Za-z]?[a-z]*)*$",
-    r"^[A-Z]+(?:[-_/+=][A-Z]*)*$",
+    r"^[A-Za-z]?[a-z]*(?:[-_/+=][A-Za-z]?[a-z]*)*+$",
+    r"^[A-Z]+(?:[-_/+=][A-Z]*)*+$",
     r"^[0-9_/+=-]+$",
     r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
 )
@@ -45,21 +47,34 @@ def found(text: Column, pattern: str) -> Column:
 def _placed(gaps: Column, matches: Column) -> Column:
     """Matches with their places, from the texts between them.
 
-    The running sum is kept in the last element, so each match costs one step.
+    Matches are placed within blocks of ``BLOCK`` first, and blocks within the text then.
     """
     pairs = F.zip_with(
         F.slice(gaps, 1, F.size(matches)),
         matches,
         lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")),
     )
-    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    placed = "array<struct<start:int,end:int,match:string>>"
+    none = F.array().cast(placed)
 
     def add(seen: Column, one: Column) -> Column:
         start = F.coalesce(F.try_element_at(seen, F.lit(-1))["end"], F.lit(0)) + one["gap"]
         item = F.struct(start.alias("start"), (start + F.length(one["match"])).alias("end"), one["match"].alias("match"))
         return F.concat(seen, F.array(item))
 
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, none, add)).otherwise(none)
+    def move(block: Column, by: Column) -> Column:
+        return F.transform(block, lambda m: F.struct((m["start"] + by).alias("start"), (m["end"] + by).alias("end"), m["match"].alias("match")))
+
+    def append(done: Column, block: Column) -> Column:
+        before = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0))
+        end = before + F.element_at(block, -1)["end"]
+        return F.concat(done, F.array(F.struct(end.alias("end"), before.alias("before"))))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK)), lambda b: F.aggregate(F.slice(pairs, (b * BLOCK + 1).cast("int"), BLOCK), none, add))
+    many = F.aggregate(F.array(blocks), none, lambda _, bs: F.flatten(F.zip_with(
+        bs, F.aggregate(bs, F.array().cast("array<struct<end:int,before:int>>"), append), lambda block, at: move(block, at["before"]))))
+    few = F.aggregate(pairs, none, add)
+    return F.when(F.size(matches) > BLOCK, many).when(F.size(matches) > 0, few).otherwise(none)
 
 
 def _part(count: Column) -> Column:
