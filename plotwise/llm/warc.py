@@ -110,7 +110,8 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _field(header: Column, name: str) -> Column:
-    return F.regexp_extract(header, rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1)
+    # Flag d: only a line feed ends a line, not the separators that an address may hold.
+    return F.regexp_extract(header, rf"(?imd)^{name}:[ \t]*([^\r\n]*)", 1)
 
 
 def _pointers(start: np.ndarray, following: np.ndarray) -> np.ndarray:
