@@ -179,11 +179,14 @@ def _by_text(path: str, kind: str, make) -> Column:
     @arrow_udf(kind)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = encoder(file)
-        for texts in batches:
-            rows = []
-            for at in range(0, len(texts), STEP):
-                rows += map(make, coder.encode([t or "" for t in texts[at : at + STEP].to_pylist()]))
-            yield pa.array(rows, KINDS[kind])
+        try:
+            for texts in batches:
+                rows = []
+                for at in range(0, len(texts), STEP):
+                    rows += map(make, coder.encode([t or "" for t in texts[at : at + STEP].to_pylist()]))
+                yield pa.array(rows, KINDS[kind])
+        finally:
+            coder.forget()  # the worker goes on to other jobs, which need the memory
 
     return run
 
