@@ -89,7 +89,15 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group: st
     ]
     ranges = materialize(sketch.select(g, "_n", F.array(*wanted).alias("_w")))
     # One row for each value in a range, and a null one that counts the values below it.
-    rows = base.join(ranges, g).select(g, "_n", "_v", F.explode(F.filter("_w", lambda w: F.col("_v") <= w["hi"])).alias("w"))
+    if group:
+        ranged = base.join(ranges, g)
+    else:  # one row, which needs no join
+        only = ranges.first()
+        if only is None:
+            return ranges.select(F.lit(0.0).alias("prob"), F.lit(0.0).alias("quantile"))
+        wanted = [F.struct(*[F.lit(v).alias(k) for k, v in w.asDict().items()]) for w in only["_w"]]
+        ranged = base.withColumns({"_n": F.lit(only["_n"]), "_w": F.array(*wanted)})
+    rows = ranged.select(g, "_n", "_v", F.explode(F.filter("_w", lambda w: F.col("_v") <= w["hi"])).alias("w"))
     inside = F.when(F.col("_v") >= F.col("w.lo"), F.col("_v"))
     counts = rows.groupBy(g, "_n", "w.prob", "w.h", inside.alias("_v")).agg(F.count("*").alias("_c"))
     upto = F.sum("_c").over(Window.partitionBy(g, "prob").orderBy(F.col("_v").asc_nulls_first()))

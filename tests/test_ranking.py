@@ -57,3 +57,7 @@ def test_quantiles_of_large_and_tied_groups_match_numpy(spark):
     assert len(got) == len(groups) * len(probs)
     for r in got:
         assert r["quantile"] == pytest.approx(np.quantile(groups[r["g"]], r["prob"]), rel=1e-12, abs=1e-15)
+
+
+def test_quantiles_of_nothing(spark):
+    assert R.exact_quantiles(spark.createDataFrame([(None,)], "v double"), "v", [0.5]).count() == 0
