@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20  # texts handled together; a longer text is a slice of its own
+SLICE_BYTES = 1 << 20  # texts handled together; a longer text is a slice of its own
 _CYCLE = 1 << 16
 
 _rng = np.random.default_rng(20_240_601)
@@ -84,7 +84,10 @@ def fingerprints(data: np.ndarray, starts: np.ndarray, ignored: np.ndarray | Non
     table = _BYTE.copy()
     if ignored is not None:
         table[ignored] = 0
-    return mix(np.add.reduceat(table[data] * _STEP[place & (_CYCLE - 1)], starts))
+    factor = _STEP[place & (_CYCLE - 1)]
+    if len(data) > _CYCLE and place.max() >= _CYCLE:  # places beyond the table get factors of their own
+        factor *= mix((place // _CYCLE).astype(np.uint64)) << np.uint64(1) | np.uint64(1)
+    return mix(np.add.reduceat(table[data] * factor, starts))
 
 
 @dataclass

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from plotwise.llm import quality_model, quality_rules
+from plotwise.llm import quality_model, quality_rules, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -62,3 +62,10 @@ def test_classifier_on_held_out_texts(spark, sf_small):
     odd = spark.createDataFrame([(None,), ("",), ("a" * 100_000,)], "text string").select(score.alias("s")).collect()
     assert all(0 <= r["s"] <= 1 for r in odd)
     assert quality_model.fit([], np.zeros(0)).score(["a"])[0] == 0.5
+
+
+def test_very_long_words_keep_their_own_fingerprints():
+    """Words that differ only by an exchange of two distant letters."""
+    a, b = "a" * 70_000 + "b" + "a" * 70_000, "a" * (70_000 - 65_536) + "b" + "a" * (70_000 + 65_536)
+    found = words.words(words.flatten(pa.array([a, b, a])))
+    assert found.key[0] == found.key[2] != found.key[1]
