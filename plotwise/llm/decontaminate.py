@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from plotwise.llm.words import Flat, flatten, grams, slices, words
 
 K1, B = 1.2, 0.75
-SHARE = 0.75  # of the score an item gets from itself; less cannot hold four fifths of its word sequences
 OVERLAP = 0.8
 NGRAM = 5
 BLOCKS = 64  # at most; a block has 16 items or more
@@ -79,16 +78,19 @@ class Index:
         idf = np.log(1 + (n - texts_with + 0.5) / (texts_with + 0.5))
         norm = K1 * (1 - B + B * length[item] / max(length.mean() if n else 1, 1e-9))
         weight = idf[term] * count * (K1 + 1) / (count + norm)
-        weight = weight / (SHARE * np.bincount(item, weights=weight, minlength=n))[item]
-        size = max(16, -(-n // BLOCKS))
-        greatest = np.zeros((len(terms), -(-n // size)), np.float32)
-        np.maximum.at(greatest, (term, item // size), weight)
-        pointer = np.searchsorted(term, np.arange(len(terms) + 1))
         begins = np.concatenate(([0], np.cumsum(length)))
         parts = [
             _parts(texts[i], w.key[begins[i] : begins[i + 1]], w.start[begins[i] : begins[i + 1]] - flat.bounds[i])
             for i in range(n)
         ]
+        own = np.bincount(item, weights=weight, minlength=n)
+        of_word = weight[np.searchsorted(pairs, np.searchsorted(terms, w.key) * n + w.text)]
+        lost = np.array([_most_lost(of_word[begins[i] : begins[i + 1]], *parts[i]) for i in range(n)])
+        weight = weight / np.maximum(own - lost, 1e-6 * own)[item]
+        size = max(16, -(-n // BLOCKS))
+        greatest = np.zeros((len(terms), -(-n // size)), np.float32)
+        np.maximum.at(greatest, (term, item // size), weight)
+        pointer = np.searchsorted(term, np.arange(len(terms) + 1))
         return cls(
             item_ids, terms, pointer, item, weight, size, greatest, parts, 2 * int(length.max(initial=1))
         )
@@ -152,6 +154,30 @@ def _parts(text: str, key: np.ndarray, start: np.ndarray) -> tuple[int, np.ndarr
     return n, found[~late], found[late]
 
 
+def _most_lost(weight: np.ndarray, n: int, question: np.ndarray, answer: np.ndarray) -> float:
+    """The greatest weight of words that a copy can lack and still hold enough word sequences.
+
+    ``best[r, m]`` is that weight when m sequences are broken and the last missing word is r
+    words back (n or more: as if none was).  A word breaks the sequences that hold it, but for
+    those that the last missing word has broken already.
+    """
+    spare = sum(int((1 - OVERLAP) * len(part) + 1e-9) for part in (question, answer))
+    count = len(weight) - n + 1
+    best = np.full((n + 1, spare + 1), -np.inf)
+    best[n, 0] = 0.0
+    for i, value in enumerate(weight):
+        after = np.full_like(best, -np.inf)
+        after[2:] = best[1:-1]
+        after[n] = np.maximum(after[n], best[n])
+        for back in range(1, n + 1):
+            broken = min(i, count - 1) - max(0, i - n + 1, i - back + 1 if back < n else 0) + 1
+            broken = max(broken, 0)
+            if broken <= spare:
+                after[1, broken:] = np.maximum(after[1, broken:], best[back, : spare + 1 - broken] + value)
+        best = after
+    return float(best.max())
+
+
 HIT = "struct<item_id:bigint,score:double,question_overlap:double,answer_overlap:double>"
 _HIT = pa.struct(
     [("item_id", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())]

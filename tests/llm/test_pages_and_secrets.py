@@ -1,11 +1,14 @@
 """Archives, benchmark items and secrets.  All pages, items and credentials are made up for the tests."""
 
 import hashlib
+import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from plotwise.llm import decontaminate, secret_scan, warc
+from plotwise.llm.words import flatten
 from plotwise.session import output_path
 
 INNER = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
@@ -58,6 +61,33 @@ def test_items_are_found_whole_only(spark):
     assert {r["doc_id"]: r["i"] for r in found} == {1: [1], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_every_copy_that_passes_the_overlap_rule_is_found():
+    """Items that share a template, and copies of them with words missing or exchanged."""
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choices("abcdefghijklmnop", k=6))
+    template = [word() for _ in range(50)]
+    texts = []
+    for i in range(100):
+        own = [template[j] if j % 9 else word() for j in range(50)]
+        texts.append(" ".join(own[:36]) + "? " + " ".join(own[36:]))
+    index = decontaminate.Index.build(list(range(100)), texts)
+    grams = lambda words: [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    copies, want = [], set()
+    for i in range(300):
+        words = texts[i % 100].replace("?", "").split()
+        for at in draw.sample(range(50), draw.randint(0, 2)):
+            words[at] = word()
+        copies.append(" ".join(words))
+        here = set(grams(words))
+        for item, text in enumerate(texts):
+            parts = grams(text.replace("?", "").split())
+            question, answer = parts[:32], parts[32:]
+            if all(sum(g in here for g in part) >= 0.8 * len(part) for part in (question, answer)):
+                want.add((i, item))
+    found = {(text, item) for text, item, *_ in index.search(flatten(pa.array(copies)))}
+    assert found == want and len(want) > 100
+
+
 KNOWN = [
     (0, re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), lambda m: len(m[2]) >= 6),
     (1, re.compile("AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 20),
@@ -88,3 +118,19 @@ def test_a_made_up_part_hides_only_itself(spark):
     docs = spark.createDataFrame([(t,) for t in shown + hidden], "text string")
     found = {r["text"] for r in secret_scan.scan(docs).collect() if r["secrets"]}
     assert found == set(shown)
+
+
+def test_rulers_and_very_many_matches(spark):
+    """Long rows of marks stay harmless; places are right beyond one block of matches."""
+    many = "".join(f"é{i % 16:x}{i:031x} " for i in range(1, 3000))
+    texts = ["=" * 100_000, "-_" * 50_000, "A=" * 50_000, many]
+    found = {r["text"]: r["secrets"] for r in secret_scan.scan(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    assert [len(found[t]) for t in texts[:3]] == [0, 0, 0]
+    want = [(m.start(), m.end()) for m in KNOWN[2][1].finditer(many) if KNOWN[2][2](m)]
+    assert len(want) == 2999 and [(s["start"], s["end"]) for s in found[many] if s["kind"] == 2] == want
+
+
+def test_line_separators_in_addresses(spark):
+    rows = [(i, f"http://u/{mark}Content-Length: 3{mark}WARC-Type: revisit", "page") for i, mark in enumerate(map(chr, (0x85, 0x2028, 0x2029, 0x0B, 0x0A, 0x0D)))]
+    got = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r["page_id"], r["payload_bytes"], r["record_type"]) for r in got) == [(i, 4, "response") for i in range(6)]
