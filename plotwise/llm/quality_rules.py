@@ -188,7 +188,7 @@ def robust_distances(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
 
 
 def quality_rules(docs: DataFrame, cut_off: float = CUT_OFF) -> DataFrame:
-    """doc_id, the counts, ``base_failed``, ``distance`` and ``kept`` for each row of ``docs``.
+    """doc_id, the counts, ``base_failed``, ``kept`` and ``distance`` for each row of ``docs``.
 
     Needs doc_id, text, lang and source; other columns are ignored.  ``distance`` is null
     where the fixed limits already failed.
@@ -214,6 +214,6 @@ def quality_rules(docs: DataFrame, cut_off: float = CUT_OFF) -> DataFrame:
     return (
         good.select(*columns)
         .unionByName(bad.select(*columns))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= chi_square(cut_off, RATES)))
-        .withColumn("kept", F.coalesce("kept", F.lit(False)))
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= chi_square(cut_off, RATES), F.lit(False)))
+        .select(*columns[:-1], "kept", "distance")
     )
