@@ -101,3 +101,15 @@ def test_passage_that_an_earlier_text_quotes_in_part(spark):
     found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
     assert {(r["doc_id"], r["other_id"]) for r in found} == want
     assert all(r["first_word"] <= 65 and r["first_word"] + r["n_words"] >= 105 for r in found)
+
+
+def test_texts_that_meet_one_passage_are_compared_in_slices(monkeypatch):
+    text = " ".join(f"w{i}" for i in range(60))
+    link = {"place": 5, "low": 0, "high": 56, "place_y": 5, "low_y": 0, "high_y": 56}
+    names = ["doc", "doc_y", "links", "first", "text_x", "text_y"]
+    batch = passages.pa.RecordBatch.from_pylist([dict(zip(names, (i, 1, [link], 0, text, text), strict=True)) for i in range(2, 9002)])
+    together, shingles_of = [], passages._shingles
+    monkeypatch.setattr(passages, "_shingles", lambda texts: together.append(texts.nbytes) or shingles_of(texts))
+    found = next(passages._verify(iter([batch]))).to_pydict()
+    assert found["doc_id"] == list(range(2, 9002)) and set(found["n_words"]) == {60}
+    assert max(together) < 1.1 * (1 << 20)
