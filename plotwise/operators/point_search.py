@@ -1,0 +1,234 @@
+"""Distances from many places to a layer of points or edges, measured in the tasks that hold the places.
+
+The layer is sorted by grid cell once and sent to every task.  Cells are sized to the
+layer's own density, so a place measures a few points however many the layer has.  For a
+count within a radius, cells that lie wholly inside the circle add their totals and only
+points of the cells on its rim are measured.
+
+The outermost cells also hold all points beyond the grid, so a few far points neither
+coarsen it nor get lost.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from plotwise.functions import crs
+from plotwise.operators import cell_lists as C
+
+#: Largest layer, in rows, that is sent to the tasks (32 MB).
+MAX_POINTS = 2_000_000
+#: Largest lists of edges, in entries, that are sent to the tasks (40 MB).
+MAX_EDGES = 1_000_000
+#: Points in a cell of average density.
+PER_CELL = 2
+#: Cells to each side of a place's own that are searched, in turn, before the layer is searched by halves.
+REACHES = (1, 2, 4)
+#: Most points that one place measures on the grid.
+MOST = 1_000
+#: Distances that are measured in one step.
+TOGETHER = 1 << 20
+#: Most cells along a radius.
+ALONG_RADIUS = 16
+
+
+def _entries(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges that start at ``begin``, one range after the other."""
+    return np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
+
+
+def _steps(size: np.ndarray) -> Iterator[slice]:
+    """Neighbouring rows whose sizes add up to about ``TOGETHER``."""
+    ends, start = np.cumsum(size), 0
+    while start < len(size):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + TOGETHER, "right")))
+        yield slice(start, stop)
+        start = stop
+
+
+class PointGrid:
+    """Points sorted by cell; those at one place are kept once, with their number."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, least_size: float = 0.0):
+        good = np.isfinite(x) & np.isfinite(y)
+        x, y = x[good], y[good]
+        order = np.lexsort((x, y))
+        x, y = x[order], y[order]
+        new = np.flatnonzero(np.append(True, (x[1:] != x[:-1]) | (y[1:] != y[:-1]))[: len(x)])
+        number = np.diff(np.append(new, len(x)))
+        x, y = x[new], y[new]
+        low, high = (np.quantile([x, y], q, axis=1) if len(x) else np.zeros(2) for q in (0.01, 0.99))
+        across, n = high - low, max(len(x), 1)
+        self.size = max(np.sqrt(across.prod() * PER_CELL / n), across.max() * PER_CELL / n, least_size, 1e-3)
+        self.origin = low
+        self.shape = (across // self.size).astype(np.int64) + 1
+        cell = self.row(self.at(y, 1), 1) * self.shape[0] + self.row(self.at(x, 0), 0)
+        order = np.argsort(cell, kind="stable")
+        self.x, self.y, self.number = x[order], y[order], number[order]
+        self.start = np.searchsorted(cell[order], np.arange(self.shape.prod() + 1))
+        self.before = np.append(0, np.cumsum(self.number))
+
+    def at(self, v: np.ndarray, axis: int) -> np.ndarray:
+        """Places along an axis, in cells."""
+        return (v - self.origin[axis]) / self.size
+
+    def row(self, at: np.ndarray, axis: int) -> np.ndarray:
+        return np.clip(np.floor(at), 0, self.shape[axis] - 1).astype(np.int64)
+
+    def nearest(self, x: np.ndarray, y: np.ndarray, k: int) -> np.ndarray:
+        """Distances to the k nearest points of each place, rising; infinite where there are fewer."""
+        best = np.full((len(x), k), np.inf)
+        left = np.flatnonzero(np.isfinite(x) & np.isfinite(y))
+        for reach in REACHES:
+            left = self._search(x, y, left, reach, best)
+        if len(left) and len(self.x):
+            repeated = np.repeat(np.arange(len(self.x)), np.minimum(self.number, k))
+            points = np.array([self.x[repeated], self.y[repeated]])
+            for i, near, _ in C.within_reach(x[left], y[left], 0.0, points, k, None):
+                dx, dy = x[left[i]] - points[0, near], y[left[i]] - points[1, near]
+                found = np.sort(np.sqrt(dx * dx + dy * dy))[:k]
+                best[left[i], : len(found)] = found
+        return best
+
+    def _search(self, x: np.ndarray, y: np.ndarray, left: np.ndarray, reach: int, best: np.ndarray) -> np.ndarray:
+        """Search the cells around the places ``left``; returns those that may have nearer points elsewhere."""
+        k = best.shape[1]
+        ax, ay = self.at(x[left], 0), self.at(y[left], 1)
+        fx, fy = ax - np.floor(ax), ay - np.floor(ay)
+        sure = (reach + np.minimum(np.minimum(fx, 1 - fx), np.minimum(fy, 1 - fy))) * self.size * (1 - 1e-9) - 1e-6
+        first, last = self.row(ax - reach, 0), self.row(ax + reach, 0)
+        low, high = self.row(ay - reach, 1), self.row(ay + reach, 1)
+        rows = low[:, None] + np.arange(2 * reach + 1)
+        line = np.minimum(rows, high[:, None]) * self.shape[0]
+        begin = self.start[line + first[:, None]]
+        size = np.where(rows <= high[:, None], self.start[line + last[:, None] + 1] - begin, 0)
+        total = size.sum(1)
+        tried = np.flatnonzero((total > 0) & (total <= MOST))
+        done = np.zeros(len(left), bool)
+        for part in _steps(np.full(len(tried), total[tried].max(initial=0) * k)):
+            some = tried[part]
+            n = total[some]
+            entry = _entries(begin[some].ravel(), size[some].ravel())
+            place = np.repeat(np.arange(len(some)), n)
+            dx, dy = x[left[some]][place] - self.x[entry], y[left[some]][place] - self.y[entry]
+            copies = np.minimum(self.number[entry], k)
+            found = np.full((len(some), max(n.max(), k), int(copies.max())), np.inf)
+            column = np.arange(len(entry)) - np.repeat(np.cumsum(n) - n, n)
+            distance = np.sqrt(dx * dx + dy * dy)
+            for copy in range(found.shape[2]):
+                has = copies > copy
+                found[place[has], column[has], copy] = distance[has]
+            found = found.reshape(len(some), -1)
+            found = np.sort(np.partition(found, k - 1, 1)[:, :k], 1)
+            final = found[:, -1] <= sure[some]
+            best[left[some[final]]] = found[final]
+            done[some[final]] = True
+        return left[~done]
+
+    def count(self, x: np.ndarray, y: np.ndarray, radius: float) -> np.ndarray:
+        """Number of points closer than ``radius`` to each place."""
+        out = np.zeros(len(x), np.int64)
+        asked = np.flatnonzero(np.isfinite(x) & np.isfinite(y))
+        x, y = x[asked], y[asked]
+        reach, slack = radius / self.size, 1e-6
+        ax, ay = self.at(x, 0), self.at(y, 1)
+        low, high = self.row(ay - reach - slack, 1), self.row(ay + reach + slack, 1)
+        for i in range(int((high - low).max(initial=-1)) + 1):
+            some = np.flatnonzero(low + i <= high)
+            px, py, row = ax[some], ay[some], low[some] + i
+            # Nearest and farthest line of the row; the outermost rows have no end.
+            bottom = np.where(row > 0, row, -np.inf)
+            top = np.where(row < self.shape[1] - 1, row + 1.0, np.inf)
+            near = np.maximum(np.maximum(bottom - py, py - top), 0)
+            far = np.maximum(np.abs(bottom - py), np.abs(top - py))
+            outer = np.sqrt(np.maximum((reach + slack) ** 2 - near**2, 0)) + slack
+            inner = np.sqrt(np.maximum((reach - slack) ** 2 - far**2, 0)) - slack
+            line = row * self.shape[0]
+            a, d = self.start[line + self.row(px - outer, 0)], self.start[line + self.row(px + outer, 0) + 1]
+            # Cells between the inner bounds lie in the circle whole, but not the outermost ones.
+            left = np.clip(np.ceil(px - inner), 1, self.shape[0] - 1).astype(np.int64)
+            right = np.clip(np.floor(px + inner), 1, self.shape[0] - 1).astype(np.int64)
+            whole = (inner > 0) & (right > left)
+            b = np.where(whole, self.start[line + left], d)
+            c = np.where(whole, self.start[line + right], d)
+            out[asked[some]] += self.before[c] - self.before[b]
+            begin, size = np.stack([a, c], 1), np.stack([b - a, d - c], 1)
+            total = size.sum(1)
+            for part in _steps(total):
+                entry = _entries(begin[part].ravel(), size[part].ravel())
+                place = np.repeat(some[part], total[part])
+                dx, dy = x[place] - self.x[entry], y[place] - self.y[entry]
+                inside = np.sqrt(dx * dx + dy * dy) < radius
+                out[asked] += np.bincount(place[inside], self.number[entry[inside]], len(asked)).astype(np.int64)
+        return out
+
+
+def grid(targets: DataFrame, radius: float = 0.0, most: int = MAX_POINTS) -> tuple[PointGrid, str | None] | None:
+    """The points (x, y) of a layer with their coordinate system; None for a layer too large to send to tasks."""
+    found = targets.select(F.col("x").cast("double"), F.col("y").cast("double")).limit(most + 1).toArrow()
+    if len(found) > most:
+        return None
+    return PointGrid(found["x"].to_numpy(), found["y"].to_numpy(), radius / ALONG_RADIUS), crs.system_of(targets, "x")
+
+
+def _measure(measure: Callable[[np.ndarray, np.ndarray], pa.Array], kind: str) -> Column:
+    """A column computed from each row's x and y."""
+
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for x, y in batches:
+            yield measure(*(c.cast(pa.float64()).to_numpy(zero_copy_only=False) for c in (x, y)))
+
+    return F.arrow_udf(run, kind)(F.col("x"), F.col("y"))
+
+
+def mean_distances(points: PointGrid, ks: list[int], prefix: str) -> dict[str, Column]:
+    """Mean distance to the k nearest points for each k, null where there are fewer."""
+
+    def mean(k: int) -> Column:
+        def measure(x: np.ndarray, y: np.ndarray) -> pa.Array:
+            found = np.cumsum(points.nearest(x, y, k), 1)[:, -1] / k
+            return pa.array(found, mask=~np.isfinite(found))
+
+        return _measure(measure, "double")
+
+    return {f"{prefix}{k}": mean(k) for k in ks}
+
+
+def count_within(points: PointGrid, radius: float) -> Column:
+    """Number of points closer than ``radius``."""
+    return _measure(lambda x, y: pa.array(points.count(x, y, radius)), "bigint")
+
+
+def nearest_edge(lists: C.Lists) -> Column | None:
+    """Distance to the nearest edge that ``lists`` gives for a place's cell; None if the lists are too long for tasks."""
+    if (lists.rows.agg(F.sum(F.size("near"))).first()[0] or 0) > MAX_EDGES:
+        return None
+    rows = lists.rows.select("cx", "cy", "near").orderBy("cx", "cy").toArrow().combine_chunks()
+    cx, cy = (rows[c].to_numpy() for c in ("cx", "cy"))
+    near = pa.concat_arrays(rows["near"].chunks) if rows["near"].num_chunks else pa.array([], rows["near"].type)
+    number = np.diff(near.offsets.to_numpy()) if len(near) else np.zeros(0, np.int64)
+    edges = np.array([near.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(len(C.EDGE))])
+    first, columns, lines = np.cumsum(number) - number, np.unique(cx), np.unique(cy)
+    key = np.searchsorted(columns, cx) * len(lines) + np.searchsorted(lines, cy)
+    (ox, oy), side = lists.grid.origin, lists.grid.size
+
+    def measure(x: np.ndarray, y: np.ndarray) -> pa.Array:
+        best = np.full(len(x), np.inf)
+        if edges.size:
+            gx, gy = np.floor((x - ox) / side), np.floor((y - oy) / side)
+            i, j = (np.minimum(np.searchsorted(c, g), len(c) - 1) for c, g in ((columns, gx), (lines, gy)))
+            cell = np.minimum(np.searchsorted(key, i * len(lines) + j), len(key) - 1)
+            known = np.flatnonzero((cx[cell] == gx) & (cy[cell] == gy) & (number[cell] > 0))
+            for part in _steps(number[cell[known]]):
+                place, n = known[part], number[cell[known[part]]]
+                entry, row = _entries(first[cell[place]], n), np.repeat(place, n)
+                distance = C._edge_distance(x[row], y[row], edges[:, entry])
+                best[place] = np.minimum.reduceat(distance, np.cumsum(n) - n)
+        return pa.array(best, mask=~np.isfinite(best))
+
+    return _measure(measure, "double")

@@ -1,0 +1,61 @@
+"""Searches of a layer inside tasks, against brute force."""
+
+import numpy as np
+import pytest
+
+from plotwise.operators import cell_lists as C
+from plotwise.operators import point_search as S
+from tests.test_cell_lists import edge_distance
+
+
+def layer(n, kind, draw):
+    x, y = draw.normal(0, 3000, n), draw.normal(0, 2000, n)
+    if kind == "copies":
+        x, y = np.round(x, -3), np.round(y, -3)
+    if kind == "line":
+        y = np.zeros(n)
+    if kind == "crowd" and n > 2:
+        x[0] = 4e7
+        x[1 : n // 2] /= 1000
+        y[1 : n // 2] /= 1000
+    return x, y
+
+
+@pytest.mark.parametrize("n", [0, 1, 3, 50, 3000])
+@pytest.mark.parametrize("kind", ["spread", "copies", "line", "crowd"])
+def test_distances_and_counts_match_brute_force(n, kind):
+    draw = np.random.default_rng(n)
+    tx, ty = layer(n, kind, draw)
+    x, y = layer(400, "copies" if n % 2 else "spread", draw)
+    x[0], x[1] = -3e7, np.nan
+    distance = np.sqrt((x[:, None] - tx) ** 2 + (y[:, None] - ty) ** 2)
+    for k in (1, 5):
+        want = np.full((len(x), k), np.inf)
+        want[:, : min(n, k)] = np.sort(distance, 1)[:, :k]
+        want[1] = np.inf
+        assert np.array_equal(S.PointGrid(tx, ty).nearest(x, y, k), want)
+    for radius in (500.0, 5000.0):
+        found = S.PointGrid(tx, ty, radius / S.ALONG_RADIUS).count(x, y, radius)
+        assert np.array_equal(found, (distance < radius).sum(1))
+
+
+def test_a_denser_layer_is_no_more_work_for_a_place(monkeypatch):
+    draw, measured, entries = np.random.default_rng(5), [], S._entries
+    monkeypatch.setattr(S, "_entries", lambda begin, size: measured.append(size.sum()) or entries(begin, size))
+    x, y = draw.random(1000) * 50_000, draw.random(1000) * 50_000
+    for n in (2_000, 200_000):
+        measured.clear()
+        S.PointGrid(draw.random(n) * 50_000, draw.random(n) * 50_000).nearest(x, y, 5)
+        assert sum(measured) < 60 * len(x)
+
+
+def test_nearest_edge_matches_brute_force(spark):
+    draw = np.random.default_rng(6)
+    places = [(i, *map(float, draw.random(2) * 9000)) for i in range(300)] + [(300, 4.0e7, -3.0e7)]
+    homes = spark.createDataFrame(places, "id long, x double, y double")
+    edges = [tuple(map(float, (a, b, a + c, b + d))) for a, b, c, d in draw.random((200, 4)) * [9000, 9000, 400, 400]]
+    lists = lambda some: C.lists(C.occupied(homes), some, k=1)
+    frame = spark.createDataFrame(edges, "ax double, ay double, bx double, by double")
+    for r in homes.withColumn("d", S.nearest_edge(lists(frame))).collect():
+        assert r["d"] == pytest.approx(min(edge_distance(r["x"], r["y"], *e) for e in edges), rel=1e-9)
+    assert homes.withColumn("d", S.nearest_edge(lists(frame.limit(0)))).where("d is not null").count() == 0
