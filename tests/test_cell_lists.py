@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plotwise.operators import cell_lists as C
+from plotwise.plans.workload import Workload
 from tests.test_proximity import clustered_points
 
 
@@ -66,3 +67,15 @@ def test_few_targets_no_targets_and_no_points(spark, homes):
     means = C.mean_distances(C.nearest_distances(1), [1], "nn")
     assert none.where(means["nn1"].isNotNull()).count() == 0
     assert C.lists(C.occupied(frame.limit(0)), layer, k=1).join(frame.limit(0)).count() == 0
+
+
+def test_layers_too_dense_to_broadcast_get_smaller_cells(spark, homes, monkeypatch):
+    points, frame = homes
+    targets = [(x, y) for _, x, y in clustered_points(300, 5)]
+    monkeypatch.setattr(C, "MAX_BROADCAST", 10)
+    w = Workload(spark, "no folder is read")
+    w.store = {"home_points": frame}
+    found = w.near("shops", lambda: spark.createDataFrame(targets, "x double, y double"), radius=500.0)
+    assert not found.small and found.grid.size * 3 < C.occupied(frame).size
+    got = {r["id"]: r["n"] for r in found.join(frame).select("id", C.count_within(500.0).alias("n")).collect()}
+    assert got == {i: sum(math.hypot(x - a, y - b) < 500 for a, b in targets) for i, x, y in points}
