@@ -73,3 +73,23 @@ def test_projection_origin_and_scale(spark):
     assert abs(dist / arc - 1) < 1e-3
     px, py = HOME_PLANE.forward(-105.2, 40.0)
     assert math.isclose(rows[0]["x"], px, rel_tol=1e-12) and math.isclose(rows[0]["y"], py, rel_tol=1e-12)
+
+
+def test_most_cells_of_a_zone_need_no_edges(spark):
+    """A ring with a detached square: cells off its boundary carry no edges, and matches are as by distance."""
+    turn = [2 * math.pi * i / 400 for i in range(401)]
+    circle = lambda r: [(r * math.cos(t), r * math.sin(t)) for t in turn[:-1]] + [(r, 0.0)]
+    square = [(200.0, 0.0), (230.0, 0.0), (230.0, 30.0), (200.0, 30.0), (200.0, 0.0)]
+    idx = O.build_index(spark.createDataFrame([("ring", [[circle(100.0), circle(50.0)], [square]])], MP_SCHEMA), ["zone_id"])
+    free, every = idx.cells.select(F.explode("_zones").alias("z")).agg(
+        F.count_if(F.size(F.flatten("z.edges")) == 0), F.count("*")).first()
+    assert free > 0.8 * every
+    grid = [(x + 0.25, y + 0.5) for x in range(-110, 240, 3) for y in range(-110, 111, 3)]
+    pts = spark.createDataFrame([*grid, (200.0, 10.0), (215.0, 30.0)], "x double, y double")
+    for predicate, edge in (("within", 0), ("intersects", 1)):
+        for r in O.match(pts, idx, predicate).collect():
+            d = math.hypot(r["x"], r["y"])
+            if min(abs(d - 50), abs(d - 100)) > 0.01:
+                inside = 50 < d < 100 or 200 < r["x"] < 230 and 0 < r["y"] < 30
+                on = (r["x"], r["y"]) in ((200.0, 10.0), (215.0, 30.0))
+                assert len(r["zones"]) == (edge if on else inside), r
