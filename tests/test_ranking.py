@@ -41,6 +41,23 @@ def test_stratified_split_counts(spark):
     assert got == {"a": 1, "b": 3, "c": 3, "d": 4, "NA": 1}
 
 
+def test_stratified_split_takes_the_first_of_the_seeded_order_without_sorting(spark):
+    df = spark.range(0, 20_000).select(F.col("id").alias("k"), (F.col("id") % 1000 > 3).alias("s"))
+    out = R.stratified_split(df, ["s"], "k", 0.6, 5)
+    assert "Sort" not in out._jdf.queryExecution().executedPlan().toString()
+    rows = out.withColumn("o", R.seeded_order("k", 5)).toPandas()
+    assert len(rows) == 20_000
+    for _, g in rows.groupby("stratum"):
+        g = g.sort_values("o")
+        assert g["is_train"].tolist() == [i < np.ceil(len(g) * 0.6) for i in range(len(g))]
+
+
+def test_stratified_split_counts_with_repeated_and_missing_keys(spark):
+    df = spark.createDataFrame([(7, "a")] * 8 + [(None, "b")] * 4 + [(1, "b")], "k long, s string")
+    out = R.stratified_split(df, ["s"], "k").groupBy("stratum").agg(F.count_if("is_train").alias("t"))
+    assert {r["stratum"]: r["t"] for r in out.collect()} == {"a": 6, "b": 4}
+
+
 def test_balanced_folds_sizes(spark):
     df = spark.range(0, 1003).select(F.col("id").alias("k"), (F.col("id") % 17).cast("double").alias("v"))
     sizes = [r["count"] for r in R.balanced_folds(df, "v", "k", 100).groupBy("fold").count().collect()]
