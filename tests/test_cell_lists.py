@@ -79,3 +79,20 @@ def test_layers_too_dense_to_broadcast_get_smaller_cells(spark, homes, monkeypat
     assert not found.small and found.grid.size * 3 < C.occupied(frame).size
     got = {r["id"]: r["n"] for r in found.join(frame).select("id", C.count_within(500.0).alias("n")).collect()}
     assert got == {i: sum(math.hypot(x - a, y - b) < 500 for a, b in targets) for i, x, y in points}
+
+
+@pytest.mark.parametrize("slots", [2, 8, 200])
+def test_short_and_long_lists_are_measured_alike(spark, homes, monkeypatch, slots):
+    monkeypatch.setattr(C, "SLOTS", slots)
+    points, frame = homes
+    targets = [(x, y) for _, x, y in clustered_points(150, 5)]
+    grid, layer = C.occupied(frame, 60), spark.createDataFrame(targets, "x double, y double")
+    edges = spark.createDataFrame([(x, y, x + 40, y - 9) for x, y in targets], "ax double, ay double, bx double, by double")
+    rows = C.lists(grid, layer, k=3).join(frame).withColumn("d", C.nearest_distances(3)).drop("near", "inside")
+    rows = C.lists(grid, layer, radius=400.0).join(rows).withColumn("n", C.count_within(400.0)).drop("near", "inside")
+    got = C.lists(grid, edges, k=1).join(rows).select("x", "y", "d", "n", C.nearest_edge().alias("e")).collect()
+    assert len(got) == len(points)
+    for x, y, d, n, e in got:
+        far = sorted(math.hypot(x - a, y - b) for a, b in targets)
+        assert d == pytest.approx(far[:3], rel=1e-12) and n == sum(v < 400 for v in far)
+        assert e == pytest.approx(min(edge_distance(x, y, a, b, a + 40, b - 9) for a, b in targets), rel=1e-9)
